@@ -45,6 +45,9 @@ from basketry.sources.storage import ensure_checkpoint_dir
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.3
 
+# Segment column standing for "all baskets" when no segment is given.
+ALL_BASKETS = "_all_baskets"
+
 # Frequent sets with at most this many rows are broadcast to the joins that
 # filter baskets by them; larger ones are shuffled.
 BROADCAST_ROWS = 200_000
@@ -122,6 +125,11 @@ def frequent_itemsets(
     Returns ``(*segment, items, freq)`` with ``items`` ascending; every level is
     checkpointed, as rule queries read the itemsets several times.
     """
+    if not segment:
+        whole = basket_rows.withColumn(ALL_BASKETS, F.lit(0))
+        whole_counts = None if counts is None else counts.withColumn(ALL_BASKETS, F.lit(0))
+        found = frequent_itemsets(whole, [ALL_BASKETS], min_support, max_len, whole_counts, basket_key)
+        return found.drop(ALL_BASKETS)
     ensure_checkpoint_dir(basket_rows.sparkSession)
     if counts is None:
         counts = basket_counts(basket_rows, segment, min_support)
@@ -207,6 +215,11 @@ def association_rules(
     for every frequent ``S`` of two or more items and ``y`` in ``S`` whose
     confidence is at least ``min_confidence``.
     """
+    if not segment:
+        whole_rules = association_rules(
+            itemsets.withColumn(ALL_BASKETS, F.lit(0)), counts.withColumn(ALL_BASKETS, F.lit(0)), [ALL_BASKETS], min_confidence
+        )
+        return whole_rules.drop(ALL_BASKETS)
     sets = itemsets.select(*segment, "items", "freq")
     whole = sets.where(F.size("items") >= 2).select(
         *segment, "items", "freq", F.explode("items").alias("consequent")

@@ -163,3 +163,17 @@ SELECT b.seg AS campaign_day, b.order_id, b.items,
 FROM b LEFT JOIN hits h ON h.seg = b.seg AND h.order_id = b.order_id
 GROUP BY b.seg, b.order_id, b.items
 """
+
+_SQL_STRONG = "lift > CAST(1.2 AS DOUBLE) AND confidence > CAST(0.4 AS DOUBLE)"
+
+CROSS_SELL_RULE_CHANGES_SQL = f"""
+WITH RECURSIVE {rules_sql(SQL_WEEKDAY, as_of_filter_sql("2026-03-01"), tag="_old")},
+{rules_sql(SQL_WEEKDAY, as_of_filter_sql("2026-06-01"), tag="_new", with_clean=False)},
+o AS (SELECT * FROM rules_old WHERE {_SQL_STRONG}),
+w AS (SELECT * FROM rules_new WHERE {_SQL_STRONG})
+SELECT seg AS campaign_day, antecedent, consequent, 'added' AS change, confidence, lift, support FROM w
+WHERE NOT EXISTS (SELECT 1 FROM o WHERE o.seg = w.seg AND o.antecedent = w.antecedent AND o.consequent = w.consequent)
+UNION ALL
+SELECT seg, antecedent, consequent, 'removed', confidence, lift, support FROM o
+WHERE NOT EXISTS (SELECT 1 FROM w WHERE o.seg = w.seg AND o.antecedent = w.antecedent AND o.consequent = w.consequent)
+"""

@@ -87,59 +87,69 @@ def association_rules_by_month(spark: SparkSession, tables_dir: str) -> DataFram
 # each basket's subsets of frequent single items, then counted.
 
 
-def itemsets_sql(segment_expr: str | None, where: str = "", min_support: float = 0.01) -> str:
-    """Common table expressions ``b``, ``n``, ``f1`` and ``fi`` for one segmentation."""
+def itemsets_sql(
+    segment_expr: str | None, where: str = "", min_support: float = 0.01, tag: str = "", with_clean: bool = True
+) -> str:
+    """Common table expressions ``b``, ``n``, ``f1`` and ``fi`` for one segmentation.
+
+    ``tag`` is appended to every name so two segmentations can share a statement.
+    """
     seg = f"{segment_expr} AS seg" if segment_expr else "0 AS seg"
     dated = "order_date IS NOT NULL" if segment_expr else "TRUE"
+    t = tag
+    head = f"{SQL_CLEAN}," if with_clean else ""
     return f"""
-{SQL_CLEAN},
-b AS (
+{head}
+b{t} AS (
     SELECT {seg}, order_id, list_sort(list_distinct(list(product_id))) AS items
     FROM clean WHERE {dated} {where} GROUP BY ALL
 ),
-n AS (
+n{t} AS (
     SELECT seg, count(*) AS baskets,
            CAST(ceil(CAST({min_support} AS DOUBLE) * CAST(count(*) AS DOUBLE)) AS BIGINT) AS min_count,
            count(*) FILTER (WHERE len(items) > 0) AS nonempty
-    FROM b GROUP BY seg
+    FROM b{t} GROUP BY seg
 ),
-bi AS (SELECT seg, order_id, unnest(items) AS item FROM b),
-f1 AS (
-    SELECT bi.seg, bi.item, count(*) AS freq FROM bi JOIN n ON bi.seg = n.seg
-    GROUP BY bi.seg, bi.item, n.min_count HAVING count(*) >= n.min_count
+bi{t} AS (SELECT seg, order_id, unnest(items) AS item FROM b{t}),
+f1{t} AS (
+    SELECT x.seg, x.item, count(*) AS freq FROM bi{t} x JOIN n{t} ON x.seg = n{t}.seg
+    GROUP BY x.seg, x.item, n{t}.min_count HAVING count(*) >= n{t}.min_count
 ),
-r AS (SELECT bi.seg, bi.order_id, bi.item FROM bi JOIN f1 ON bi.seg = f1.seg AND bi.item = f1.item),
-sub(seg, order_id, items, last) AS (
-    SELECT seg, order_id, [item], item FROM r
+r{t} AS (SELECT x.seg, x.order_id, x.item FROM bi{t} x JOIN f1{t} ON x.seg = f1{t}.seg AND x.item = f1{t}.item),
+sub{t}(seg, order_id, items, last) AS (
+    SELECT seg, order_id, [item], item FROM r{t}
     UNION ALL
-    SELECT s.seg, s.order_id, list_append(s.items, r.item), r.item
-    FROM sub s JOIN r ON r.seg = s.seg AND r.order_id = s.order_id AND r.item > s.last
+    SELECT s.seg, s.order_id, list_append(s.items, r{t}.item), r{t}.item
+    FROM sub{t} s JOIN r{t} ON r{t}.seg = s.seg AND r{t}.order_id = s.order_id AND r{t}.item > s.last
 ),
-fi AS (
-    SELECT sub.seg, sub.items, count(*) AS freq FROM sub JOIN n ON sub.seg = n.seg
-    GROUP BY sub.seg, sub.items, n.min_count HAVING count(*) >= n.min_count
+fi{t} AS (
+    SELECT x.seg, x.items, count(*) AS freq FROM sub{t} x JOIN n{t} ON x.seg = n{t}.seg
+    GROUP BY x.seg, x.items, n{t}.min_count HAVING count(*) >= n{t}.min_count
 )"""
 
 
-def rules_sql(segment_expr: str | None, where: str = "", min_confidence: float = 0.3) -> str:
+def rules_sql(
+    segment_expr: str | None, where: str = "", min_confidence: float = 0.3, tag: str = "", with_clean: bool = True
+) -> str:
     """Adds ``rules(seg, antecedent, consequent, confidence, lift, support)``."""
-    return f"""{itemsets_sql(segment_expr, where)},
-whole AS (
-    SELECT seg, items, freq, unnest(items) AS consequent FROM fi WHERE len(items) >= 2
+    t = tag
+    return f"""{itemsets_sql(segment_expr, where, tag=t, with_clean=with_clean)},
+whole{t} AS (
+    SELECT seg, items, freq, unnest(items) AS consequent FROM fi{t} WHERE len(items) >= 2
 ),
-metrics AS (
+metrics{t} AS (
     SELECT w.seg, list_filter(w.items, lambda x: x <> w.consequent) AS antecedent, w.consequent,
            CAST(w.freq AS DOUBLE) / CAST(x.freq AS DOUBLE) AS confidence,
-           CAST(y.freq AS DOUBLE) AS yfreq, CAST(n.baskets AS DOUBLE) AS nb, CAST(w.freq AS DOUBLE) AS sfreq
-    FROM whole w
-    JOIN fi x ON x.seg = w.seg AND x.items = list_filter(w.items, lambda v: v <> w.consequent)
-    JOIN f1 y ON y.seg = w.seg AND y.item = w.consequent
-    JOIN n ON n.seg = w.seg
+           CAST(y.freq AS DOUBLE) AS yfreq, CAST(nn.baskets AS DOUBLE) AS nb, CAST(w.freq AS DOUBLE) AS sfreq
+    FROM whole{t} w
+    JOIN fi{t} x ON x.seg = w.seg AND x.items = list_filter(w.items, lambda v: v <> w.consequent)
+    JOIN f1{t} y ON y.seg = w.seg AND y.item = w.consequent
+    JOIN n{t} nn ON nn.seg = w.seg
 ),
-rules AS (
+rules{t} AS (
     SELECT seg, antecedent, consequent, confidence,
            confidence / (yfreq / nb) AS lift, sfreq / nb AS support
-    FROM metrics WHERE confidence >= CAST({min_confidence} AS DOUBLE)
+    FROM metrics{t} WHERE confidence >= CAST({min_confidence} AS DOUBLE)
 )"""
 
 
