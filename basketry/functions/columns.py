@@ -40,11 +40,13 @@ def is_iso_batch_date(text: str | Column) -> Column:
 def order_day(text: str | Column = "order_date") -> Column:
     """Typed order date: the trimmed text if it is a real yyyy-MM-dd date, else NULL.
 
-    ``try_to_date`` keeps bad text from failing a job under ANSI mode, and the
-    shape check rejects layouts such as 06/01/2025 or single-digit months.
+    The shape check rejects layouts such as 06/01/2025 or single-digit
+    months; the cast then rejects impossible days such as 2025-02-30, and as
+    a ``try_cast`` it gives NULL instead of failing a job under ANSI mode.
+    A plain cast is about twice as fast as parsing with a format pattern.
     """
     trimmed = F.btrim(_col(text), F.lit(WHITE_SPACE))
-    return F.when(trimmed.rlike(ISO_DATE_PATTERN), F.try_to_date(trimmed, ISO_DATE_FORMAT))
+    return F.when(trimmed.rlike(ISO_DATE_PATTERN), trimmed.try_cast("date"))
 
 
 def weekday(day: str | Column = "order_date") -> Column:

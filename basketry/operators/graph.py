@@ -2,8 +2,8 @@
 
 Every vertex starts with its own id as label and repeatedly takes the
 smallest label among itself and its neighbours until nothing changes. Each
-round is a join and an aggregate; rounds are checkpointed so the plan does
-not grow with the number of rounds.
+round is a join and an aggregate; every round's labels are staged as a
+table so the plan does not grow with the number of rounds.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.sources.storage import ensure_checkpoint_dir
+from basketry.sources.storage import Stager
 
 
 def connected_components(edges: DataFrame, segment: list[str], max_rounds: int = 1000) -> DataFrame:
@@ -20,14 +20,15 @@ def connected_components(edges: DataFrame, segment: list[str], max_rounds: int =
     ``edges`` holds ``(*segment, src, dst)``; edges are undirected. Returns
     ``(*segment, vertex, component, size)``.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
+    stage = Stager(edges.sparkSession, "components")
     both = edges.select(*segment, "src", "dst").unionByName(
         edges.select(*segment, F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    ).where(F.col("src") != F.col("dst")).distinct()
+    both = stage(both, "edges")
     vertices = both.select(*segment, F.col("src").alias("vertex")).unionByName(
         edges.select(*segment, F.col("dst").alias("vertex"))
     ).unionByName(edges.select(*segment, F.col("src").alias("vertex"))).distinct()
-    labels = vertices.select(*segment, "vertex", F.col("vertex").alias("component")).checkpoint()
+    labels = stage(vertices.select(*segment, "vertex", F.col("vertex").alias("component")), "labels")
     for _ in range(max_rounds):
         offered = both.join(
             labels.select(*segment, F.col("vertex").alias("src"), F.col("component").alias("offer")),
@@ -39,7 +40,8 @@ def connected_components(edges: DataFrame, segment: list[str], max_rounds: int =
             "vertex",
             F.least("component", F.coalesce("offer", "component")).alias("component"),
             (F.coalesce(F.col("offer") < F.col("component"), F.lit(False))).alias("moved"),
-        ).checkpoint()
+        )
+        updated = stage(updated, "labels")
         labels = updated.select(*segment, "vertex", "component")
         if updated.where("moved").isEmpty():
             break

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import batch_date
-from basketry.sources.storage import ensure_checkpoint_dir
+from basketry.sources.storage import Stager
 
 # Range partitions used when numbering values in sorted order.
 RANK_PARTITIONS = 64
@@ -32,16 +32,16 @@ def rank_sorted(values: DataFrame, column: str, partitions: int = RANK_PARTITION
     A global ``row_number`` would sort everything in one task. Instead values
     are range-partitioned (balanced by sampling), each range is numbered
     locally, and a running total of the per-range counts -- one row per
-    range -- offsets the local numbers. The partition tag is checkpointed so
+    range -- offsets the local numbers. The range tag is staged as a table so
     every use sees the same assignment.
     """
-    ensure_checkpoint_dir(values.sparkSession)
-    ranged = (
+    stage = Stager(values.sparkSession, "ranks")
+    ranged = stage(
         values.select(column)
         .distinct()
         .repartitionByRange(partitions, column)
-        .withColumn("_range", F.spark_partition_id())
-        .checkpoint()
+        .withColumn("_range", F.spark_partition_id()),
+        "ranges",
     )
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(

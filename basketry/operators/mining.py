@@ -19,8 +19,9 @@ How a step works, and why it scales:
 3. Rows whose new prefix is frequent go on to the next step. The frequent
    set is joined by a broadcast only when a count shows it is small; beyond
    that Spark shuffles both sides, with adaptive skew handling.
-4. Every step's rows are checkpointed to the shared checkpoint folder, so
-   the plan stays short and a lost executor only repeats the current step.
+4. Baskets and every step's rows are written as Parquet under the shared
+   checkpoint folder and read back: each is computed by one job, the plan
+   stays short, and a lost executor only repeats the current step.
 
 Rules ``X -> y`` come from joining the frequent itemsets with themselves on
 ``S - {y}`` and on ``{y}``; their metrics are computed in doubles in the same
@@ -38,7 +39,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import weekday
-from basketry.sources.storage import ensure_checkpoint_dir
+from basketry.sources.storage import Stager
 
 # Mining defaults: itemsets in at least 1% of a segment's baskets, rules with
 # a confidence of at least 0.3.
@@ -116,34 +117,46 @@ def frequent_itemsets(
     segment: list[str],
     min_support: float = MIN_SUPPORT,
     max_len: int | None = None,
-    counts: DataFrame | None = None,
     basket_key: str = "order_id",
 ) -> DataFrame:
     """All itemsets in at least ``ceil(min_support * N)`` of their segment's baskets.
 
     ``basket_rows`` holds ``(*segment, basket_key, items)``, one row per basket.
-    Returns ``(*segment, items, freq)`` with ``items`` ascending; every level is
-    checkpointed, as rule queries read the itemsets several times.
+    Returns ``(*segment, items, freq)`` with ``items`` ascending.
+    """
+    return mine_itemsets(basket_rows, segment, min_support, max_len, basket_key)[1]
+
+
+def mine_itemsets(
+    basket_rows: DataFrame,
+    segment: list[str],
+    min_support: float = MIN_SUPPORT,
+    max_len: int | None = None,
+    basket_key: str = "order_id",
+) -> tuple[DataFrame, DataFrame]:
+    """Basket counts per segment and all frequent itemsets, as staged tables.
+
+    Returns ``(counts, itemsets)``: ``counts`` holds ``(*segment, baskets,
+    min_count)`` and ``itemsets`` holds ``(*segment, items, freq)``. Every
+    level is staged, as rule queries read the itemsets several times.
     """
     if not segment:
         whole = basket_rows.withColumn(ALL_BASKETS, F.lit(0))
-        whole_counts = None if counts is None else counts.withColumn(ALL_BASKETS, F.lit(0))
-        found = frequent_itemsets(whole, [ALL_BASKETS], min_support, max_len, whole_counts, basket_key)
-        return found.drop(ALL_BASKETS)
-    ensure_checkpoint_dir(basket_rows.sparkSession)
-    if counts is None:
-        counts = basket_counts(basket_rows, segment, min_support)
-    counts = counts.select(*segment, "baskets", "min_count").checkpoint()
+        counts, found = mine_itemsets(whole, [ALL_BASKETS], min_support, max_len, basket_key)
+        return counts.drop(ALL_BASKETS), found.drop(ALL_BASKETS)
+    stage = Stager(basket_rows.sparkSession, "itemsets")
+    basket_rows = stage(basket_rows.select(*segment, basket_key, "items"), "baskets")
+    counts = stage(basket_counts(basket_rows, segment, min_support).select(*segment, "baskets", "min_count"), "counts")
     n_segments = counts.count()
 
     exploded = basket_rows.select(*segment, F.explode("items").alias("item"))
     singles = exploded.groupBy(*segment, "item").agg(F.count(F.lit(1)).alias("freq"))
     singles = _join_small(singles, counts, segment, "inner", n_segments)
-    singles = singles.where(F.col("freq") >= F.col("min_count")).select(*segment, "item", "freq").checkpoint()
+    singles = stage(singles.where(F.col("freq") >= F.col("min_count")).select(*segment, "item", "freq"), "level-1")
     n_singles = singles.count()
     levels = [singles.select(*segment, F.array("item").alias("items"), "freq")]
     if max_len == 1 or n_singles == 0:
-        return levels[0]
+        return counts, levels[0]
 
     # Reduce baskets to their frequent items and weigh equal baskets once.
     kept = _join_small(
@@ -159,6 +172,8 @@ def frequent_itemsets(
         .groupBy(*segment, "items")
         .agg(F.count(F.lit(1)).alias("w"))
     )
+    weighted = stage(weighted, "weighted-baskets")
+
     # Level-1 rows: each item of a reduced basket with the larger items after it.
     first = weighted.select(*segment, F.posexplode("items").alias("pos", "item"), "items", "w")
     rows = first.select(
@@ -182,25 +197,28 @@ def frequent_itemsets(
             F.sum("w").cast("bigint").alias("freq")
         )
         found = _join_small(found, counts, segment, "inner", n_segments)
-        found = found.where(F.col("freq") >= F.col("min_count")).select(*segment, "items", "freq").checkpoint()
+        found = stage(found.where(F.col("freq") >= F.col("min_count")).select(*segment, "items", "freq"), f"level-{length}")
         n_found = found.count()
         if n_found == 0:
             break
         levels.append(found)
-        rows = _join_small(
-            extended.where(F.size("rest") > 0),
-            found.select(*segment, F.col("items").alias("prefix")),
-            [*segment, "prefix"],
-            "left_semi",
-            n_found,
-        ).checkpoint()
-        if rows.isEmpty():
+        rows = stage(
+            _join_small(
+                extended.where(F.size("rest") > 0),
+                found.select(*segment, F.col("items").alias("prefix")),
+                [*segment, "prefix"],
+                "left_semi",
+                n_found,
+            ),
+            f"rows-{length}",
+        )
+        if rows.count() == 0:
             break
 
     result = levels[0]
     for level in levels[1:]:
         result = result.unionByName(level)
-    return result
+    return counts, result
 
 
 def association_rules(
@@ -256,7 +274,6 @@ def mine_rules(
     min_confidence: float = MIN_CONFIDENCE,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Counts, frequent itemsets and rules of baskets, for every segment at once."""
-    counts = basket_counts(basket_rows, segment, min_support)
-    itemsets = frequent_itemsets(basket_rows, segment, min_support, counts=counts)
+    counts, itemsets = mine_itemsets(basket_rows, segment, min_support)
     rules = association_rules(itemsets, counts, segment, min_confidence)
     return counts, itemsets, rules

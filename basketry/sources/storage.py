@@ -77,3 +77,24 @@ def read_stored(
     """
     df = spark.read.schema(schema).format(file_format).load(path)
     return df.select(*[f.name for f in schema.fields])
+
+
+class Stager:
+    """Cuts the lineage of intermediate results by writing them as Parquet
+    tables under one fresh folder of the shared checkpoint folder.
+
+    A staged table is computed by exactly one job, survives the loss of any
+    executor, and reads back with statistics that give row counts without a
+    scan. Folders are named in order of staging.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.workspace = workspace_for(spark, label)
+        self._n = 0
+
+    def __call__(self, df: DataFrame, name: str = "step") -> DataFrame:
+        self._n += 1
+        path = self.workspace.table(f"{self._n:03d}-{name}")
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
