@@ -55,8 +55,12 @@ def weekday(day: str | Column = "order_date") -> Column:
 
 
 def is_clean_line(quantity: str | Column = "quantity") -> Column:
-    """A sales line is kept when its quantity is positive (NULL is not)."""
-    return F.coalesce(_col(quantity) > 0, F.lit(False))
+    """Filter condition: a sales line is kept when its quantity is positive.
+
+    A NULL quantity gives NULL, which a filter drops. Kept as a bare
+    comparison so that it is pushed down to the Parquet scan.
+    """
+    return _col(quantity) > 0
 
 
 def line_revenue(quantity: str | Column = "quantity", price: str | Column = "price") -> Column:
