@@ -133,19 +133,24 @@ def mine_itemsets(
     min_support: float = MIN_SUPPORT,
     max_len: int | None = None,
     basket_key: str = "order_id",
+    stage_baskets: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Basket counts per segment and all frequent itemsets, as staged tables.
 
     Returns ``(counts, itemsets)``: ``counts`` holds ``(*segment, baskets,
     min_count)`` and ``itemsets`` holds ``(*segment, items, freq)``. Every
     level is staged, as rule queries read the itemsets several times.
+    ``stage_baskets=False`` skips staging the baskets when the caller already
+    reads them from a stored table.
     """
     if not segment:
         whole = basket_rows.withColumn(ALL_BASKETS, F.lit(0))
-        counts, found = mine_itemsets(whole, [ALL_BASKETS], min_support, max_len, basket_key)
+        counts, found = mine_itemsets(whole, [ALL_BASKETS], min_support, max_len, basket_key, stage_baskets)
         return counts.drop(ALL_BASKETS), found.drop(ALL_BASKETS)
     stage = Stager(basket_rows.sparkSession, "itemsets")
-    basket_rows = stage(basket_rows.select(*segment, basket_key, "items"), "baskets")
+    basket_rows = basket_rows.select(*segment, basket_key, "items")
+    if stage_baskets:
+        basket_rows = stage(basket_rows, "baskets")
     counts = stage(basket_counts(basket_rows, segment, min_support).select(*segment, "baskets", "min_count"), "counts")
     n_segments = counts.count()
 
@@ -272,8 +277,9 @@ def mine_rules(
     segment: list[str],
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
+    stage_baskets: bool = True,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Counts, frequent itemsets and rules of baskets, for every segment at once."""
-    counts, itemsets = mine_itemsets(basket_rows, segment, min_support)
+    counts, itemsets = mine_itemsets(basket_rows, segment, min_support, stage_baskets=stage_baskets)
     rules = association_rules(itemsets, counts, segment, min_confidence)
     return counts, itemsets, rules

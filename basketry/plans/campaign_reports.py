@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketry.operators import campaigns, graph, mining
 from basketry.operators import sales as sales_ops
 from basketry.plans.common import SQL_CURRENT_CATALOG, clean_lines, current_catalog
+from basketry.sources.storage import Stager
 from basketry.plans.mining_reports import (
     SQL_WEEKDAY,
     as_of_filter_sql,
@@ -79,9 +80,12 @@ def cross_sell_rule_changes(
 
 
 def basket_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Products each weekday basket is likely to gain, from that weekday's mined rules."""
-    _, itemsets, rules = weekday_rules(spark, tables_dir)
-    basket_rows = weekday_baskets(spark, tables_dir)
+    """Products each weekday basket is likely to gain, from that weekday's mined rules.
+
+    The baskets are staged once and serve both the miner and the lookup.
+    """
+    basket_rows = Stager(spark, "recommendations")(weekday_baskets(spark, tables_dir), "baskets")
+    _, itemsets, rules = mining.mine_rules(basket_rows, ["campaign_day"], stage_baskets=False)
     return campaigns.recommend(basket_rows, rules, itemsets, ["campaign_day"]).select(
         "campaign_day", "order_id", "items", "prediction"
     )

@@ -152,11 +152,12 @@ def write_clean_products(raw_products: DataFrame, path: str, file_format: str =
 def calendar_layout(clean: DataFrame) -> DataFrame:
     """Arrange clean lines for a write partitioned by year, month and day.
 
-    Range partitioning on the calendar columns plus the order id keeps each
-    day in few tasks -- few files per folder -- while a day much larger than
-    the others is still split across tasks instead of landing in one.
+    The rebalance hint shuffles on the calendar columns, so each day lands in
+    few tasks and few files; adaptive execution then splits a day much larger
+    than the advisory partition size across tasks and merges small ones. Unlike
+    range partitioning it needs no sampling pass over the input.
     """
-    return clean.repartitionByRange(*CALENDAR, "order_id").sortWithinPartitions(*CALENDAR)
+    return clean.hint("rebalance", *CALENDAR)
 
 
 def write_clean_sales(raw_sales: DataFrame, path: str, file_format: str = "parquet") -> None:
