@@ -203,3 +203,43 @@ def test_scans_read_only_needed_columns(spark, data_root):
     assert "PushedFilters: [IsNotNull(quantity), GreaterThan(quantity,0)]" in plan
 
 
+
+
+def test_redelivered_files_match_brute_force(spark):
+    from collections import Counter
+
+    from basketry.operators import quality
+
+    a = [("O1", "A", None, 1, 2.0, "2025-01-05", None), ("O1", "A", None, 1, 2.0, "2025-01-05", None), ("O2", "B", "x", 2, None, None, "C1")]
+    files = {
+        "f/ingestion_date=2026-01-01/a.csv": a,
+        "f/ingestion_date=2026-02-01/b.csv": list(reversed(a)),
+        "f/ingestion_date=2026-02-01/c.csv": [a[0], a[2], a[2]],
+        "f/ingestion_date=2026-03-01/d.csv": a,
+        "f/ingestion_date=2026-03-01/e.csv": a[:2],
+    }
+    rows = [(*r, path) for path, rs in files.items() for r in rs]
+    feed = spark.createDataFrame(rows, with_source(SALES_FEED_SCHEMA))
+    got = {(r.file_path, r.same_as, r.rows) for r in quality.redelivered_files(feed).collect()}
+    content = {p: Counter(rs) for p, rs in files.items()}
+    want = set()
+    for p in files:
+        same = sorted(q for q in files if q < p and content[q] == content[p])
+        if same:
+            want.add((p, same[0], len(files[p])))
+    assert got == want == {("f/ingestion_date=2026-02-01/b.csv", "f/ingestion_date=2026-01-01/a.csv", 3), ("f/ingestion_date=2026-03-01/d.csv", "f/ingestion_date=2026-01-01/a.csv", 3)}
+
+
+def test_late_and_future_lines(spark):
+    from basketry.operators import quality
+
+    rows = [
+        ("O1", "A", None, 1, 1.0, "2026-01-15", None, "s/ingestion_date=2026-02-01/a.csv"),
+        ("O2", "A", None, 1, 1.0, "2025-12-31", None, "s/ingestion_date=2026-02-01/a.csv"),
+        ("O3", "A", None, 1, 1.0, "2026-02-01", None, "s/ingestion_date=2026-02-01/a.csv"),
+        ("O4", "A", None, 1, 1.0, "2025-06-01", None, "s/ingestion_date=2026-01-01/a.csv"),
+        ("O5", "A", None, 1, 1.0, "2025-06-01", None, "s/manual/a.csv"),
+    ]
+    feed = spark.createDataFrame(rows, with_source(SALES_FEED_SCHEMA))
+    got = {(r.order_id, r.kind, r.days) for r in quality.late_lines(feed).collect()}
+    assert got == {("O2", "late", -32), ("O3", "future", 0)}
