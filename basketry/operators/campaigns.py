@@ -144,3 +144,33 @@ def recommend(basket_rows: DataFrame, rules: DataFrame, itemsets: DataFrame, seg
         F.first("items").alias("items"),
         F.array_sort(F.collect_set(F.when(applies, F.col("consequent")))).alias("prediction"),
     )
+
+
+def category_pairs(strong: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Published weekday rules rolled up to pairs of current catalog categories.
+
+    Every (antecedent item, consequent) pair of a strong rule counts once per
+    weekday; both products take their current category, NULL when a product
+    is not in the catalog. The catalog is joined twice on product id; it is
+    one row per product, and adaptive execution broadcasts it when small.
+    """
+    pairs = (
+        strong.select(
+            "campaign_day",
+            F.explode("antecedent").alias("product_x_id"),
+            F.col("consequent").alias("product_y_id"),
+            "confidence",
+            "lift",
+        )
+        .groupBy("campaign_day", "product_x_id", "product_y_id")
+        .agg(F.max("confidence").alias("confidence"), F.max("lift").alias("lift"))
+    )
+    x_dim = catalog.select(F.col("product_id").alias("product_x_id"), F.col("category").alias("antecedent_category"))
+    y_dim = catalog.select(F.col("product_id").alias("product_y_id"), F.col("category").alias("consequent_category"))
+    labelled = pairs.join(x_dim, "product_x_id", "left").join(y_dim, "product_y_id", "left")
+    return labelled.groupBy("campaign_day", "antecedent_category", "consequent_category").agg(
+        F.count(F.lit(1)).alias("product_pairs"),
+        F.count_distinct("product_y_id").alias("consequents"),
+        F.max("confidence").alias("max_confidence"),
+        F.max("lift").alias("max_lift"),
+    )

@@ -79,6 +79,13 @@ def cross_sell_rule_changes(
     return added.unionByName(removed)
 
 
+def category_cross_sell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published weekday rules summarised by antecedent and consequent category,
+    for planning which categories to display together on each weekday."""
+    _, _, rules = weekday_rules(spark, tables_dir)
+    return campaigns.category_pairs(mining.strong_rules(rules), current_catalog(spark, tables_dir))
+
+
 def basket_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products each weekday basket is likely to gain, from that weekday's mined rules.
 
@@ -181,3 +188,21 @@ UNION ALL
 SELECT seg, antecedent, consequent, 'removed', confidence, lift, support FROM o
 WHERE NOT EXISTS (SELECT 1 FROM w WHERE o.seg = w.seg AND o.antecedent = w.antecedent AND o.consequent = w.consequent)
 """
+
+CATEGORY_CROSS_SELL_SQL = f"""
+WITH RECURSIVE {rules_sql(SQL_WEEKDAY)}, {SQL_CURRENT_CATALOG},
+pairs AS (
+    SELECT r.seg AS campaign_day, a.x AS product_x_id, r.consequent AS product_y_id,
+           max(r.confidence) AS confidence, max(r.lift) AS lift
+    FROM rules r, unnest(r.antecedent) AS a(x)
+    WHERE r.lift > CAST(1.2 AS DOUBLE) AND r.confidence > CAST(0.4 AS DOUBLE)
+    GROUP BY 1, 2, 3
+)
+SELECT p.campaign_day, cx.category AS antecedent_category, cy.category AS consequent_category,
+       count(*) AS product_pairs, count(DISTINCT p.product_y_id) AS consequents,
+       max(p.confidence) AS max_confidence, max(p.lift) AS max_lift
+FROM pairs p
+LEFT JOIN current_catalog cx ON cx.product_id = p.product_x_id
+LEFT JOIN current_catalog cy ON cy.product_id = p.product_y_id
+GROUP BY 1, 2, 3
+"""

@@ -120,3 +120,12 @@ def test_csv_outside_batch_folders_is_read(spark, scratch):
     raw = catalog.raw_products(read_csv_feed(spark, products_dir, PRODUCT_FEED_SCHEMA))
     assert raw.where("product_id = 'H'").select("ingestion_date").first()[0] == ""
     assert raw.count() == 11
+
+
+def test_command_line_full_refresh(spark, scratch, capsys):
+    from basketry.plans import refresh
+
+    products_dir, sales_dir = shop.write_csv_landing(scratch)
+    refresh.main(["--products", products_dir, "--sales", sales_dir, "--lake", f"{scratch}/lake"])
+    assert "promotion candidates: 6" in capsys.readouterr().out
+    assert lake.read_promotions(spark, lake.LakePaths(f"{scratch}/lake").promotion_candidates).count() == 6
