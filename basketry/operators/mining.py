@@ -108,10 +108,6 @@ def _join_small(big: DataFrame, small: DataFrame, on: list[str], how: str, small
     return big.join(side, on, how)
 
 
-def _keys(segment: list[str]) -> list[Column]:
-    return [F.col(c) for c in segment]
-
-
 def frequent_itemsets(
     basket_rows: DataFrame,
     segment: list[str],
