@@ -279,3 +279,51 @@ def mine_rules(
     counts, itemsets = mine_itemsets(basket_rows, segment, min_support, stage_baskets=stage_baskets)
     rules = association_rules(itemsets, counts, segment, min_confidence)
     return counts, itemsets, rules
+
+
+def mine_rules_fpgrowth(
+    basket_rows: DataFrame,
+    segment: list[str],
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The same counts, itemsets and rules, mined with MLlib's FP-growth.
+
+    Meant for long, dense baskets, where the level-wise miner's prefix rows
+    multiply. MLlib fits one model per DataFrame, so this fits one per
+    segment value (the segment values are few: weekdays or months) and unions
+    the results; each fit is itself distributed. Itemsets and rules are
+    restated with ascending items and the same metric formulas.
+    """
+    from pyspark.ml.fpm import FPGrowth
+
+    stage = Stager(basket_rows.sparkSession, "fpgrowth")
+    basket_rows = stage(basket_rows.select(*segment, "items"), "baskets")
+    counts = stage(basket_counts(basket_rows, segment, min_support).select(*segment, "baskets", "min_count"), "counts")
+    itemsets = None
+    for key in counts.select(*segment).collect():
+        cond = F.lit(True)
+        for name in segment:
+            cond = cond & (F.col(name) == F.lit(key[name]))
+        model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(
+            basket_rows.where(cond).select("items")
+        )
+        found = model.freqItemsets.select(
+            *[F.lit(key[name]).cast(basket_rows.schema[name].dataType).alias(name) for name in segment],
+            F.array_sort("items").alias("items"),
+            F.col("freq").cast("bigint").alias("freq"),
+        )
+        itemsets = found if itemsets is None else itemsets.unionByName(found)
+    if itemsets is None:
+        empty = basket_rows.select(*segment, F.col("items"), F.lit(0).cast("bigint").alias("freq")).limit(0)
+        itemsets = empty
+    # MLlib's threshold is ceil(min_support * N) as well; keep exactly the defined one.
+    itemsets = stage(
+        itemsets.join(counts, segment).where(F.col("freq") >= F.col("min_count")).select(*segment, "items", "freq"),
+        "itemsets",
+    )
+    return counts, itemsets, association_rules(itemsets, counts, segment, min_confidence)
+
+
+# Mining methods by name: level-wise by default, FP-growth for long, dense baskets.
+METHODS = {"levelwise": mine_rules, "fpgrowth": mine_rules_fpgrowth}

@@ -174,9 +174,14 @@ def write_cross_sell_rules(
     min_confidence: float = mining.MIN_CONFIDENCE,
     min_lift: float = 1.2,
     publish_confidence: float = 0.4,
+    method: str = "levelwise",
 ) -> None:
-    """Cross-sell table: strong weekday rules of the clean sales, as actions."""
-    _, itemsets, rules = mining.mine_rules(mining.weekday_baskets(clean_sales), ["campaign_day"], min_support, min_confidence)
+    """Cross-sell table: strong weekday rules of the clean sales, as actions.
+
+    ``method`` picks the miner: ``"levelwise"`` (default) or ``"fpgrowth"``.
+    """
+    miner = mining.METHODS[method]
+    _, itemsets, rules = miner(mining.weekday_baskets(clean_sales), ["campaign_day"], min_support, min_confidence)
     strong = mining.strong_rules(rules, min_lift, publish_confidence)
     write_table(campaigns.publish_cross_sell(strong, itemsets), path, file_format=file_format)
 

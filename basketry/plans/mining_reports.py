@@ -42,11 +42,14 @@ def weekday_rules(
     min_support: float = mining.MIN_SUPPORT,
     min_confidence: float = mining.MIN_CONFIDENCE,
     up_to_batch: str | None = None,
+    method: str = "levelwise",
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Basket counts, frequent itemsets and mined rules of every weekday."""
-    return mining.mine_rules(
-        mining.weekday_baskets(_clean(spark, tables_dir, up_to_batch)), WEEKDAY, min_support, min_confidence
-    )
+    """Basket counts, frequent itemsets and mined rules of every weekday.
+
+    ``method`` is ``"levelwise"`` or ``"fpgrowth"`` (see ``mining.METHODS``).
+    """
+    basket_rows = mining.weekday_baskets(_clean(spark, tables_dir, up_to_batch))
+    return mining.METHODS[method](basket_rows, WEEKDAY, min_support, min_confidence)
 
 
 def frequent_itemsets_by_weekday(

@@ -138,3 +138,42 @@ def test_matches_mllib_fpgrowth(spark, data_root):
         assert math.isclose(ours[key].confidence, r.confidence, rel_tol=1e-12)
         assert math.isclose(ours[key].lift, r.lift, rel_tol=1e-12)
         assert math.isclose(ours[key].support, r.support, rel_tol=1e-12)
+
+
+def test_fpgrowth_method_gives_the_same_rules(spark):
+    rows = random_baskets(random.Random(21), 500, 10, [1, 2])
+    df = spark.createDataFrame(rows, BASKETS)
+    _, sets_a, rules_a = mining.mine_rules(df, ["seg"], 0.04, 0.3)
+    _, sets_b, rules_b = mining.mine_rules_fpgrowth(df, ["seg"], 0.04, 0.3)
+    assert sorted(map(tuple, sets_a.collect())) == sorted(map(tuple, sets_b.collect()))
+    assert sorted(map(tuple, rules_a.collect())) == sorted(map(tuple, rules_b.collect()))
+
+
+def test_lift_just_above_the_limit_is_published(spark):
+    # {X, Y} four times, {X}, {Z}: confidence 0.8 over f(Y)/N = 4/6 is 1.2000000000000002 in doubles.
+    rows = [(1, f"O{i}", ["X", "Y"]) for i in range(4)] + [(1, "O4", ["X"]), (1, "O5", ["Z"])]
+    df = spark.createDataFrame(rows, BASKETS)
+    _, _, rules = mining.mine_rules(df, ["seg"], 0.5, 0.3)
+    lift = {(tuple(r.antecedent), r.consequent): r.lift for r in rules.collect()}[(("X",), "Y")]
+    assert lift == 0.8 / (4 / 6) and lift > 1.2
+    assert mining.strong_rules(rules).where("consequent = 'Y'").count() == 1
+
+
+@pytest.mark.parametrize("partitions", [1, 5, 16])
+def test_results_ignore_partition_count(spark, data_root, partitions):
+    from basketry.operators import catalog as cat
+
+    tables = feeds(f"{data_root}/odd")
+    lines = tables.sales(spark).repartition(partitions)
+    products = tables.products(spark).repartition(partitions)
+    clean = sales.clean_lines(lines)
+    _, itemsets, rules = mining.mine_rules(mining.weekday_baskets(clean), ["campaign_day"])
+    published = campaigns.publish_cross_sell(mining.strong_rules(rules), itemsets)
+    current = cat.current_catalog(cat.raw_products(products))
+    got = (
+        sorted(map(tuple, published.collect())),
+        sorted(map(tuple, current.collect()), key=repr),
+    )
+    if not hasattr(test_results_ignore_partition_count, "first"):
+        test_results_ignore_partition_count.first = got
+    assert got == test_results_ignore_partition_count.first
