@@ -7,10 +7,12 @@ frequent if its prefix is.
 
 How a step works, and why it scales:
 
-1. Items below the support of their segment are removed from every basket;
-   identical reduced baskets are then counted once with a weight. A hot item
-   that sits in a third of all baskets adds one array element per basket,
-   and the grouping that collapses duplicates aggregates map-side first.
+1. Items below the support of their segment are removed from every basket
+   (an array intersection with the segment's frequent items, which are
+   counted first and broadcast only when few); identical reduced baskets are
+   then counted once with a weight. A hot item that sits in a third of all
+   baskets adds one array element per basket, and the grouping that
+   collapses duplicates aggregates map-side first.
 2. Each row holds ``(segment, prefix, rest, weight)``: a frequent itemset found
    in a group of equal baskets and the larger items of those baskets that
    could extend it. A step extends each prefix by one item of ``rest``
@@ -160,14 +162,19 @@ def mine_itemsets(
         return counts, levels[0]
 
     # Reduce baskets to their frequent items and weigh equal baskets once.
-    kept = _join_small(
-        basket_rows.select(*segment, basket_key, F.explode("items").alias("item")),
-        singles.select(*segment, "item"),
-        [*segment, "item"],
-        "left_semi",
-        n_singles,
-    )
-    reduced = kept.groupBy(*segment, basket_key).agg(F.array_sort(F.collect_list("item")).alias("items"))
+    if n_singles <= BROADCAST_ROWS:
+        # Few frequent items: hand each segment's list to every basket through
+        # a broadcast join on the segment and intersect in place -- no explode,
+        # no regrouping by basket.
+        frequent = singles.groupBy(*segment).agg(F.collect_list("item").alias("frequent"))
+        reduced = basket_rows.join(F.broadcast(frequent), segment).select(
+            *segment, F.array_sort(F.array_intersect("items", "frequent")).alias("items")
+        )
+    else:
+        kept = basket_rows.select(*segment, basket_key, F.explode("items").alias("item")).join(
+            singles.select(*segment, "item"), [*segment, "item"], "left_semi"
+        )
+        reduced = kept.groupBy(*segment, basket_key).agg(F.array_sort(F.collect_list("item")).alias("items"))
     weighted = (
         reduced.where(F.size("items") >= 2)
         .groupBy(*segment, "items")
@@ -213,8 +220,6 @@ def mine_itemsets(
             ),
             f"rows-{length}",
         )
-        if rows.count() == 0:
-            break
 
     result = levels[0]
     for level in levels[1:]:
