@@ -1,5 +1,7 @@
 """A hand-sized shop whose results are worked out by hand.
 
+Its products, orders and customers are made up for the tests.
+
 2025-01-05 is a Sunday (weekday 1) and 2025-01-06 a Monday (weekday 2).
 """
 
