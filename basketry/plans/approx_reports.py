@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators import mining
+from basketry.functions.columns import weekday
+from basketry.operators import mining, sales
+from basketry.plans.common import feeds
 from basketry.plans.mining_reports import SQL_WEEKDAY, WEEKDAY, itemsets_sql, weekday_baskets
 
 
@@ -37,18 +39,30 @@ def approx_cross_sell_rules_sampled(
     min_lift: float = 1.2,
     publish_confidence: float = 0.4,
 ) -> DataFrame:
-    """Strong weekday rules mined from a Bernoulli sample of the baskets.
+    """Strong weekday rules mined from a random sample of the weekday baskets.
 
-    Each basket is kept independently with probability ``fraction``; support
-    is relative to the sampled basket count of the weekday, so the metrics
-    estimate those of the full history. The sample is taken after baskets
-    are assembled, so an order is kept or left out whole.
+    Each basket is kept independently with probability ``fraction``: a seeded
+    64-bit hash of its key (weekday and order) picks it, so all lines of a
+    basket are kept or dropped together and the choice is made on the lines,
+    before any shuffle -- only the sampled lines are ever assembled into
+    baskets. Support is relative to the sampled basket count of the weekday,
+    so the metrics estimate those of the full history.
     """
-    sampled = weekday_baskets(spark, tables_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
-    _, _, rules = mining.mine_rules(sampled, WEEKDAY, min_support, min_confidence)
+    clean = sales.clean_lines(feeds(tables_dir).sales(spark)).where(F.col("order_date").isNotNull())
+    sampled = clean.where(basket_sample(weekday("order_date"), F.col("order_id"), fraction, seed))
+    _, _, rules = mining.mine_rules(mining.weekday_baskets(sampled), WEEKDAY, min_support, min_confidence)
     return mining.strong_rules(rules, min_lift, publish_confidence)
 
 
+# Resolution of the sampling probability: one in a billion.
+SAMPLE_SCALE = 1_000_000_000
+
+
+def basket_sample(segment, basket, fraction: float, seed: int):
+    """Condition keeping a basket with probability ``fraction``, decided by a
+    seeded hash of its segment and basket key (the same for all its lines)."""
+    draw = F.pmod(F.xxhash64(segment, basket, F.lit(seed)), F.lit(SAMPLE_SCALE))
+    return draw < F.lit(int(round(fraction * SAMPLE_SCALE)))
 
 
 # The frequent single products are counted exactly, so their statement is exact.

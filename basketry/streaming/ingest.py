@@ -10,6 +10,7 @@ any file resumes where it stopped, and a second run appends nothing.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,11 +37,12 @@ def known_files(history: DataFrame | None, own_log: DataFrame | None, feed: str)
 
 def read_own_log(spark: SparkSession, log_path: str) -> DataFrame | None:
     """The log this job appends to, or None before its first run."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(log_path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    try:
+        log = spark.read.schema(LOAD_LOG_SCHEMA).parquet(log_path)
+        log.limit(1).collect()
+    except AnalysisException:
         return None
-    return spark.read.schema(LOAD_LOG_SCHEMA).parquet(log_path)
+    return log
 
 
 def next_run_id(logs: list[DataFrame]) -> str:

@@ -243,3 +243,14 @@ def test_late_and_future_lines(spark):
     feed = spark.createDataFrame(rows, with_source(SALES_FEED_SCHEMA))
     got = {(r.order_id, r.kind, r.days) for r in quality.late_lines(feed).collect()}
     assert got == {("O2", "late", -32), ("O3", "future", 0)}
+
+
+def test_basket_sample_keeps_whole_baskets_at_the_given_rate(spark):
+    from basketry.plans.approx_reports import basket_sample
+
+    df = spark.range(200_000).select((F.col("id") % 7 + 1).alias("day"), F.format_string("O%08d", "id").alias("order_id"))
+    kept = df.where(basket_sample(F.col("day"), F.col("order_id"), 0.1, 17)).count()
+    assert abs(kept - 20_000) < 4 * (200_000 * 0.1 * 0.9) ** 0.5
+    lines = df.unionByName(df)
+    per_basket = lines.where(basket_sample(F.col("day"), F.col("order_id"), 0.1, 17)).groupBy("day", "order_id").count()
+    assert per_basket.where("count != 2").count() == 0, "every line of a kept basket is kept"
