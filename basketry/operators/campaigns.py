@@ -142,7 +142,7 @@ def recommend(basket_rows: DataFrame, rules: DataFrame, itemsets: DataFrame, seg
     )
     return hits.groupBy(*segment, "order_id").agg(
         F.first("items").alias("items"),
-        F.array_sort(F.collect_set(F.when(applies, F.col("consequent")))).alias("prediction"),
+        F.sort_array(F.collect_set(F.when(applies, F.col("consequent")))).alias("prediction"),
     )
 
 

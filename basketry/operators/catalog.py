@@ -134,7 +134,7 @@ def snapshot_diff(raw: DataFrame) -> DataFrame:
     content = (
         dated.select("product_id", "ingestion_date", F.struct("product_name", "category", "usage_type").alias("r"))
         .groupBy("product_id", "ingestion_date")
-        .agg(F.array_sort(F.collect_set("r")).alias("content"))
+        .agg(F.sort_array(F.collect_set("r")).alias("content"))
     )
     batches = dated.select("ingestion_date").distinct()
     order = Window.orderBy("ingestion_date")

@@ -71,7 +71,7 @@ def baskets(
     keyed = lines.select(*[e.alias(n) for n, e in segments.items()], F.col(basket_col), F.col(item_col).alias("_item"))
     for name in segments:
         keyed = keyed.where(F.col(name).isNotNull())
-    return keyed.groupBy(*segments, basket_col).agg(F.array_sort(F.collect_set("_item")).alias("items"))
+    return keyed.groupBy(*segments, basket_col).agg(F.sort_array(F.collect_set("_item")).alias("items"))
 
 
 def weekday_baskets(clean: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def month_baskets(clean: DataFrame) -> DataFrame:
 
 def order_baskets(clean: DataFrame) -> DataFrame:
     """Baskets per order over all clean lines, whatever their date."""
-    return clean.groupBy("order_id").agg(F.array_sort(F.collect_set("product_id")).alias("items"))
+    return clean.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("items"))
 
 
 def basket_counts(basket_rows: DataFrame, segment: list[str], min_support: float = MIN_SUPPORT) -> DataFrame:
@@ -168,13 +168,13 @@ def mine_itemsets(
         # no regrouping by basket.
         frequent = singles.groupBy(*segment).agg(F.collect_list("item").alias("frequent"))
         reduced = basket_rows.join(F.broadcast(frequent), segment).select(
-            *segment, F.array_sort(F.array_intersect("items", "frequent")).alias("items")
+            *segment, F.sort_array(F.array_intersect("items", "frequent")).alias("items")
         )
     else:
         kept = basket_rows.select(*segment, basket_key, F.explode("items").alias("item")).join(
             singles.select(*segment, "item"), [*segment, "item"], "left_semi"
         )
-        reduced = kept.groupBy(*segment, basket_key).agg(F.array_sort(F.collect_list("item")).alias("items"))
+        reduced = kept.groupBy(*segment, basket_key).agg(F.sort_array(F.collect_list("item")).alias("items"))
     weighted = (
         reduced.where(F.size("items") >= 2)
         .groupBy(*segment, "items")
@@ -315,7 +315,7 @@ def mine_rules_fpgrowth(
         )
         found = model.freqItemsets.select(
             *[F.lit(key[name]).cast(basket_rows.schema[name].dataType).alias(name) for name in segment],
-            F.array_sort("items").alias("items"),
+            F.sort_array("items").alias("items"),
             F.col("freq").cast("bigint").alias("freq"),
         )
         itemsets = found if itemsets is None else itemsets.unionByName(found)
