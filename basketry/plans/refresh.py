@@ -129,12 +129,10 @@ def quarantine_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantine table; return the quarantine table."""
     f = feeds(tables_dir)
     ws = workspace_for(spark, "validated")
-    checked = quality.validate_sales(f.sales(spark), f.products(spark)).persist()
-    try:
-        write_table(checked.where(F.size("reasons") == 0).drop("reasons"), ws.table("valid"), ["ingestion_date"])
-        write_table(checked.where(F.size("reasons") > 0), ws.table("quarantine"), ["ingestion_date"])
-    finally:
-        checked.unpersist()
+    # Two passes over the feed: cheaper at scale than holding a copy of it.
+    checked = quality.validate_sales(f.sales(spark), f.products(spark))
+    write_table(checked.where(F.size("reasons") == 0).drop("reasons"), ws.table("valid"), ["ingestion_date"])
+    write_table(checked.where(F.size("reasons") > 0), ws.table("quarantine"), ["ingestion_date"])
     stored = spark.read.parquet(ws.table("quarantine"))
     return stored.select(
         *quality.SALES_COLUMNS,

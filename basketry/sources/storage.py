@@ -50,12 +50,15 @@ def write_table(
     file_format: str = "parquet",
     dynamic_partitions: bool = False,
 ) -> None:
-    """Write a table; ``dynamic_partitions`` overwrites only the partitions written."""
+    """Write a table; ``dynamic_partitions`` overwrites only the partitions written.
+
+    The overwrite mode is always stated, so a session whose default is
+    dynamic partition overwrite still replaces a whole table when asked to.
+    """
     writer = df.write.mode(mode).format(file_format)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if dynamic_partitions:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic_partitions else "static")
     writer.save(path)
 
 

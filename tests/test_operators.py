@@ -254,3 +254,17 @@ def test_basket_sample_keeps_whole_baskets_at_the_given_rate(spark):
     lines = df.unionByName(df)
     per_basket = lines.where(basket_sample(F.col("day"), F.col("order_id"), 0.1, 17)).groupBy("day", "order_id").count()
     assert per_basket.where("count != 2").count() == 0, "every line of a kept basket is kept"
+
+
+def test_overwrite_replaces_the_whole_table_even_under_dynamic_default(spark, scratch):
+    from basketry.sources.storage import write_table
+
+    path = f"{scratch}/t"
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    write_table(first, path, ["k"])
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        write_table(spark.createDataFrame([("a", 3)], "k string, v int"), path, ["k"])
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert sorted(map(tuple, spark.read.parquet(path).select("k", "v").collect())) == [("a", 3)]
