@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from basketry.functions.columns import (
     batch_date,
     is_clean_line,
+    line_revenue,
     order_day,
     revenue_sum,
     weekday,
@@ -137,7 +138,7 @@ def order_totals(clean: DataFrame) -> DataFrame:
 
 
 def category_sales_totals(enriched: DataFrame) -> DataFrame:
-    """Products, units and revenue per current catalog category."""
+    """Products, units and revenue per current catalog category, from enriched lines."""
     return enriched.groupBy("current_category").agg(
         F.count_distinct("product_id").alias("products"),
         F.sum("quantity").cast("bigint").alias("units"),
@@ -145,6 +146,26 @@ def category_sales_totals(enriched: DataFrame) -> DataFrame:
     )
 
 
+def category_totals(clean: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Products, units and revenue per current catalog category, from clean lines.
+
+    Lines are summed per product first (map-side), so the catalog join sees
+    one row per product instead of every line, and a product on a large share
+    of all lines never skews it. Lines of products not in the catalog drop out
+    at the join, as in :func:`enrich_sales`.
+    """
+    per_product = clean.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.sum("quantity").alias("units"),
+        F.sum(line_revenue()).alias("revenue"),
+    )
+    dim = catalog.select("product_id", F.col("category").alias("current_category"))
+    return per_product.join(dim, "product_id").groupBy("current_category").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
+    )
+
+
 def split_orders(clean: DataFrame) -> DataFrame:
     """Orders whose clean lines carry two or more distinct dates."""
     dated = clean.where(F.col("order_date").isNotNull())

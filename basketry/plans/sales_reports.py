@@ -138,8 +138,7 @@ FROM clean c JOIN current_catalog p ON c.product_id = p.product_id
 
 def category_sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products, units and revenue per current catalog category."""
-    enriched = sales.enrich_sales(clean_lines(spark, tables_dir), current_catalog(spark, tables_dir))
-    return sales.category_sales_totals(enriched)
+    return sales.category_totals(clean_lines(spark, tables_dir), current_catalog(spark, tables_dir))
 
 
 CATEGORY_SALES_TOTALS_SQL = f"""
