@@ -268,3 +268,28 @@ def test_overwrite_replaces_the_whole_table_even_under_dynamic_default(spark, sc
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
     assert sorted(map(tuple, spark.read.parquet(path).select("k", "v").collect())) == [("a", 3)]
+
+
+def test_clean_product_table_replaces_rows_and_schema(spark, scratch):
+    path = f"{scratch}/clean_products"
+    spark.createDataFrame([("old", 1)], "product_id string, extra int").write.parquet(path)
+    lake.write_clean_products(catalog.raw_products(shop.product_feed(spark)), path)
+    stored = spark.read.parquet(path)
+    assert stored.columns == ["product_id", "product_name", "category", "usage_type", "ingestion_date"]
+    assert stored.count() == 6
+
+
+def test_raw_tables_round_trip_batch_dates(spark, scratch):
+    feed = shop.sales_feed(spark).unionByName(
+        spark.createDataFrame(
+            [("O99", "A", "Food", 1, 1.0, "2025-01-06", "C9", "landing/sales/manual/adhoc.csv")],
+            with_source(SALES_FEED_SCHEMA),
+        )
+    )
+    lake.write_raw_sales(feed, f"{scratch}/raw")
+    stored = lake.read_raw_sales(spark, f"{scratch}/raw")
+    assert rows_of(stored) == rows_of(sales.raw_sales(feed)), "'' batch dates and text dates survive the partition round trip"
+
+
+def rows_of(df):
+    return sorted(map(tuple, df.collect()), key=repr)
