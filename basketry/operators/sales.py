@@ -212,15 +212,18 @@ def high_volume_low_revenue(
     return picked.select("product_id", "units", "revenue", "revenue_per_unit")
 
 
-def exact_percentile(df: DataFrame, column: str, q: float, accuracy: int = 10000) -> float | None:
+def exact_percentile(
+    df: DataFrame, column: str, q: float, accuracy: int = 10000, max_band: int = 50_000
+) -> float | None:
     """Exact ``q`` percentile of a numeric column, interpolated between ranks.
 
     An exact percentile aggregate would hold every distinct value in one task.
-    Instead a ``percentile_approx`` sketch (rank error at most n/accuracy) gives
-    two values that bracket the wanted ranks; a distributed count places the
-    lower one, and only the distinct values between them -- about
-    4n/accuracy of them -- reach the driver to find the exact values at ranks
-    floor(q(n-1)) and ceil(q(n-1)).
+    Instead the wanted ranks, floor(q(n-1)) and ceil(q(n-1)), are bracketed:
+    a ``percentile_approx`` sketch (rank error at most 1/accuracy of the rows
+    it sees) gives two values around them, a distributed count places the
+    lower one, and the bracket is narrowed the same way until it holds at most
+    ``max_band`` distinct values. Only those, with their counts, reach the
+    driver -- a fixed amount, however large the column.
     """
     values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
     n = values.count()
@@ -228,23 +231,32 @@ def exact_percentile(df: DataFrame, column: str, q: float, accuracy: int = 10000
         return None
     position = q * (n - 1)
     lo_rank, hi_rank = int(position // 1), int(-(-position // 1))
-    margin = 2.0 * n / accuracy + 1
-    p_lo = max(0.0, (lo_rank - margin) / n)
-    p_hi = min(1.0, (hi_rank + 1 + margin) / n)
-    bounds = values.agg(
-        F.percentile_approx("v", F.array(F.lit(p_lo), F.lit(p_hi)), F.lit(accuracy)).alias("b")
-    ).first()["b"]
-    low = bounds[0] if p_lo > 0 else None
-    high = bounds[1] if p_hi < 1 else None
-    band = values
-    if low is not None:
-        band = band.where(F.col("v") >= F.lit(low))
-    if high is not None:
-        band = band.where(F.col("v") <= F.lit(high))
-    below = 0 if low is None else values.where(F.col("v") < F.lit(low)).count()
+    band, offset, size = values, 0, n
+    low = high = None
+    for _ in range(20):
+        if band.select("v").distinct().count() <= max_band:
+            break
+        margin = 2.0 * size / accuracy + 1
+        p_lo = max(0.0, (lo_rank - offset - margin) / size)
+        p_hi = min(1.0, (hi_rank - offset + 1 + margin) / size)
+        bounds = band.agg(
+            F.percentile_approx("v", F.array(F.lit(p_lo), F.lit(p_hi)), F.lit(accuracy)).alias("b")
+        ).first()["b"]
+        new_low = bounds[0] if p_lo > 0 else low
+        new_high = bounds[1] if p_hi < 1 else high
+        if (new_low, new_high) == (low, high):
+            break
+        narrowed = band
+        if new_low is not None:
+            offset += band.where(F.col("v") < F.lit(new_low)).count()
+            narrowed = narrowed.where(F.col("v") >= F.lit(new_low))
+        if new_high is not None:
+            narrowed = narrowed.where(F.col("v") <= F.lit(new_high))
+        band, low, high = narrowed, new_low, new_high
+        size = band.count()
     counts = band.groupBy("v").count().orderBy("v").collect()
     picked: dict[int, float] = {}
-    seen = below
+    seen = offset
     for row in counts:
         first, seen = seen, seen + row["count"]
         for rank in (lo_rank, hi_rank):
@@ -252,8 +264,7 @@ def exact_percentile(df: DataFrame, column: str, q: float, accuracy: int = 10000
                 picked[rank] = row["v"]
     if lo_rank not in picked or hi_rank not in picked:
         # The sketch missed its bound; fall back to the whole column.
-        ranked = values.agg(F.percentile("v", F.lit(q)).alias("p")).first()
-        return ranked["p"]
+        return values.agg(F.percentile("v", F.lit(q)).alias("p")).first()["p"]
     if lo_rank == hi_rank:
         return picked[lo_rank]
     return (hi_rank - position) * picked[lo_rank] + (position - lo_rank) * picked[hi_rank]
