@@ -149,12 +149,26 @@ def mine_itemsets(
     basket_rows = basket_rows.select(*segment, basket_key, "items")
     if stage_baskets:
         basket_rows = stage(basket_rows, "baskets")
-    counts = stage(basket_counts(basket_rows, segment, min_support).select(*segment, "baskets", "min_count"), "counts")
+    # One pass over the baskets counts both the baskets of each segment and
+    # the baskets holding each item: every basket has exactly one "start"
+    # row -- its first item, or the NULL row of an empty basket.
+    exploded = basket_rows.select(*segment, F.posexplode_outer("items").alias("pos", "item"))
+    per_item = stage(
+        exploded.groupBy(*segment, "item").agg(
+            F.count(F.lit(1)).alias("freq"),
+            F.count_if(F.col("pos").isNull() | (F.col("pos") == 0)).alias("starts"),
+        ),
+        "item-counts",
+    )
+    need = F.ceil(F.lit(float(min_support)) * F.col("baskets").cast("double")).cast("bigint")
+    counts = stage(
+        per_item.groupBy(*segment)
+        .agg(F.sum("starts").cast("bigint").alias("baskets"))
+        .select(*segment, "baskets", need.alias("min_count")),
+        "counts",
+    )
     n_segments = counts.count()
-
-    exploded = basket_rows.select(*segment, F.explode("items").alias("item"))
-    singles = exploded.groupBy(*segment, "item").agg(F.count(F.lit(1)).alias("freq"))
-    singles = _join_small(singles, counts, segment, "inner", n_segments)
+    singles = _join_small(per_item.where(F.col("item").isNotNull()), counts, segment, "inner", n_segments)
     singles = stage(singles.where(F.col("freq") >= F.col("min_count")).select(*segment, "item", "freq"), "level-1")
     n_singles = singles.count()
     levels = [singles.select(*segment, F.array("item").alias("items"), "freq")]
