@@ -295,3 +295,29 @@ def test_raw_tables_round_trip_batch_dates(spark, scratch):
 
 def rows_of(df):
     return sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_current_catalog_limits_rows_before_the_shuffle(spark, data_root):
+    from basketry.plans import catalog_reports
+
+    plan = catalog_reports.current_catalog(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan and "Final" in plan
+
+
+def test_basket_reduction_broadcasts_the_frequent_lists(spark, monkeypatch):
+    from basketry.sources import storage
+
+    rows = [(1, f"O{i}", ["A", "B"] if i % 2 else ["A", "C"]) for i in range(40)]
+    df = spark.createDataFrame(rows, "seg int, order_id string, items array<string>")
+    plans = {}
+    original = storage.Stager.__call__
+
+    def spy(self, frame, name="step"):
+        plans[name] = frame._jdf.queryExecution().executedPlan().toString()
+        return original(self, frame, name)
+
+    monkeypatch.setattr(storage.Stager, "__call__", spy)
+    mining.frequent_itemsets(df, ["seg"], 0.1)
+    assert "BroadcastHashJoin" in plans["weighted-baskets"]
+    assert "SortMergeJoin" not in plans["weighted-baskets"]
+    assert "array_intersect" in plans["weighted-baskets"]
