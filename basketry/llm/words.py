@@ -12,10 +12,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20  # texts are hashed in runs of about this many bytes
+SLICE_BYTES = 1 << 18  # texts are hashed in runs of about this many bytes
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
+PUNCTUATION = SPACE.copy()
+PUNCTUATION[[b for b in range(128) if not chr(b).isalnum()]] = True
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTE = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
 _BYTE[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]
@@ -47,13 +49,16 @@ def slices(bounds: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int,
         first = last
 
 
-def word_hashes(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of the texts, in order, and the n + 1 offsets of each text's words."""
+def word_hashes(raw: np.ndarray, bounds: np.ndarray, gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts, in order, and the n + 1 offsets of each text's words.
+
+    ``gaps`` marks the byte values that separate words.
+    """
     low, high = int(bounds[0]), int(bounds[-1])
     data, cuts = raw[low:high], bounds - low
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
-    gap = _SPACE[data]
+    gap = gaps[data]
     opens = ~gap
     opens[1:] &= gap[:-1]
     inner = cuts[(cuts > 0) & (cuts < len(data))]
