@@ -1,9 +1,10 @@
-"""Connected components of small per-segment graphs, by label propagation.
+"""Connected components of large graphs, by alternating star contractions.
 
-Every vertex starts with its own id as label and repeatedly takes the
-smallest label among itself and its neighbours until nothing changes. Each
-round is a join and an aggregate; every round's labels are staged as a
-table so the plan does not grow with the number of rounds.
+Each pass points the neighbours of every vertex at the smallest vertex it knows: first its
+larger neighbours, then its smaller ones. Chains halve from pass to pass, and the passes end
+only when every vertex points straight at the smallest vertex of its component. Minima are
+aggregated before each shuffle, so a vertex with very many neighbours needs no large group.
+Every pass is staged as a table, so the plan does not grow.
 """
 
 from __future__ import annotations
@@ -14,36 +15,55 @@ from pyspark.sql import functions as F
 from basketry.sources.storage import Stager
 
 
-def connected_components(edges: DataFrame, segment: list[str], max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, segment: list[str]) -> DataFrame:
     """Label each vertex with the smallest vertex id of its component.
 
     ``edges`` holds ``(*segment, src, dst)``; edges are undirected. Returns
     ``(*segment, vertex, component, size)``.
     """
     stage = Stager(edges.sparkSession, "components")
-    both = edges.select(*segment, "src", "dst").unionByName(
-        edges.select(*segment, F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).where(F.col("src") != F.col("dst")).distinct()
-    both = stage(both, "edges")
-    vertices = both.select(*segment, F.col("src").alias("vertex")).unionByName(
-        edges.select(*segment, F.col("dst").alias("vertex"))
-    ).unionByName(edges.select(*segment, F.col("src").alias("vertex"))).distinct()
-    labels = stage(vertices.select(*segment, "vertex", F.col("vertex").alias("component")), "labels")
-    for _ in range(max_rounds):
-        offered = both.join(
-            labels.select(*segment, F.col("vertex").alias("src"), F.col("component").alias("offer")),
-            [*segment, "src"],
-        ).select(*segment, F.col("dst").alias("vertex"), "offer")
-        best = offered.groupBy(*segment, "vertex").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, [*segment, "vertex"], "left").select(
-            *segment,
-            "vertex",
-            F.least("component", F.coalesce("offer", "component")).alias("component"),
-            (F.coalesce(F.col("offer") < F.col("component"), F.lit(False))).alias("moved"),
-        )
-        updated = stage(updated, "labels")
-        labels = updated.select(*segment, "vertex", "component")
-        if updated.where("moved").isEmpty():
+    given = stage(edges.select(*segment, "src", "dst").distinct(), "edges")
+    links = _downward(given.where(F.col("src") != F.col("dst")), segment)
+    mark = None
+    while True:
+        links = stage(_small_stars(_large_stars(links, segment), segment), "stars")
+        found = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*segment, "src", "dst").cast("decimal(38,0)"))).first()
+        if found == mark:
             break
+        mark = found
+    ends = given.select(*segment, F.explode(F.array("src", "dst")).alias("vertex")).distinct()
+    roots = links.select(*segment, F.col("src").alias("vertex"), F.col("dst").alias("root"))
+    labels = ends.join(roots, [*segment, "vertex"], "left").select(
+        *segment, "vertex", F.coalesce("root", "vertex").alias("component")
+    )
+    labels = stage(labels, "labels")
     sizes = labels.groupBy(*segment, "component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, [*segment, "component"]).select(*segment, "vertex", "component", "size")
+
+
+def _downward(edges: DataFrame, segment: list[str]) -> DataFrame:
+    """Every edge once, from its larger to its smaller vertex."""
+    return edges.select(
+        *segment, F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
+    ).distinct()
+
+
+def _large_stars(links: DataFrame, segment: list[str]) -> DataFrame:
+    """Point every vertex's larger neighbours at the smallest vertex among it and its neighbours."""
+    both = links.unionByName(links.select(*segment, F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy(*segment, "src").agg(F.min("dst").alias("least"))
+    larger = links.select(*segment, F.col("dst").alias("src"), F.col("src").alias("far"))
+    return larger.join(least, [*segment, "src"]).select(
+        *segment, F.col("far").alias("src"), F.least("src", "least").alias("dst")
+    ).distinct()
+
+
+def _small_stars(links: DataFrame, segment: list[str]) -> DataFrame:
+    """Point every vertex and its smaller neighbours at the smallest of them."""
+    least = links.groupBy(*segment, "src").agg(F.min("dst").alias("least"))
+    moved = links.join(least, [*segment, "src"]).where(F.col("dst") != F.col("least"))
+    return (
+        moved.select(*segment, F.col("dst").alias("src"), F.col("least").alias("dst"))
+        .unionByName(least.select(*segment, "src", F.col("least").alias("dst")))
+        .distinct()
+    )
