@@ -24,11 +24,11 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark import Broadcast
@@ -149,37 +149,52 @@ def _packed(ids: np.ndarray) -> bytes:
 
 
 def _encoder(shared: Broadcast):
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Texts to their packed ids and the text these decode to."""
+
+    @F.arrow_udf("struct<ids: binary, decoded: string>")
+    def encode(texts: pa.Array) -> pa.Array:
         codec = _codec(shared.value)
-        for texts in batches:
-            yield pd.Series([_packed(codec.encode(t or "")) for t in texts], dtype=object)
+        ids, decoded = [], []
+        for text in texts:
+            found = codec.encode(text.as_py() or "")
+            ids.append(_packed(found))
+            decoded.append(codec.decode(found))
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["ids", "decoded"])
 
     return encode
 
 
 def encode_texts(
-    docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids", leaf_chars: int = LEAF_CHARS
+    docs: DataFrame,
+    vocabulary: str,
+    text: str = "text",
+    ids: str = "ids",
+    decoded: str = "decoded",
+    leaf_chars: int = LEAF_CHARS,
 ) -> DataFrame:
-    """Add the token ids of each whole text, as little-endian unsigned 32-bit integers in one binary value."""
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(vocabulary)
+    """Add the token ids of each whole text, and the text that they decode to.
+
+    The ids are little-endian unsigned 32-bit integers in one binary value.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     encode = _encoder(shared)
     long = F.coalesce(F.length(text), F.lit(0)) > leaf_chars
-    short_rows = docs.where(~long).withColumn(ids, encode(F.coalesce(F.col(text), F.lit(""))))
-    return short_rows.unionByName(_encode_long(docs.where(long), shared, encode, text, ids, leaf_chars))
+    short_rows = docs.where(~long).withColumn("__coded", encode(text))
+    both = short_rows.unionByName(_encode_long(docs.where(long), shared, encode, text, leaf_chars))
+    return both.withColumns({ids: F.col("__coded.ids"), decoded: F.col("__coded.decoded")}).drop("__coded")
 
 
-def _encode_long(docs: DataFrame, shared: Broadcast, encode, text: str, ids: str, leaf_chars: int) -> DataFrame:
-    @F.pandas_udf("array<string>")
-    def cut(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: halves(t, leaf_chars))
+def _encode_long(docs: DataFrame, shared: Broadcast, encode, text: str, leaf_chars: int) -> DataFrame:
+    @F.arrow_udf("array<string>")
+    def cut(texts: pa.Array) -> pa.Array:
+        return pa.array([halves(t.as_py(), leaf_chars) for t in texts], pa.list_(pa.string()))
 
     def join(parts: pd.DataFrame) -> pd.DataFrame:
         codec = _codec(shared.value)
         parts = parts.sort_values("part")
         pairs = [(t, np.frombuffer(i, dtype="<u4")) for t, i in zip(parts["piece"], parts["ids"])]
-        return pd.DataFrame({"digest": parts["digest"].iloc[:1], "ids": [_packed(codec.join_all(pairs))]})
+        ids = codec.join_all(pairs)
+        return pd.DataFrame({"digest": parts["digest"].iloc[:1], "ids": [_packed(ids)], "decoded": [codec.decode(ids)]})
 
     # Equal texts are encoded once; the digest brings the result back to every row.
     digest = F.sha2(F.col(text), 256)
@@ -188,23 +203,21 @@ def _encode_long(docs: DataFrame, shared: Broadcast, encode, text: str, ids: str
         .dropDuplicates(["digest"])
         .select("digest", F.posexplode(cut("piece")).alias("part", "piece"))
         .repartition("digest", "part")
-        .withColumn("ids", encode("piece"))
+        .select("digest", "part", "piece", encode("piece")["ids"].alias("ids"))
     )
-    joined = pieces.groupBy("digest").applyInPandas(join, "digest string, ids binary")
-    found = joined.select(F.col("digest").alias("__digest"), F.col("ids").alias("__ids"))
-    rows = docs.withColumn("__digest", digest).join(found, "__digest")
-    return rows.withColumn(ids, F.col("__ids")).drop("__digest", "__ids")
+    joined = pieces.groupBy("digest").applyInPandas(join, "digest string, ids binary, decoded string")
+    found = joined.select(F.col("digest").alias("__digest"), F.struct("ids", "decoded").alias("__coded"))
+    return docs.withColumn("__digest", digest).join(found, "__digest").drop("__digest")
 
 
 def decode_ids(encoded: DataFrame, vocabulary: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
-    """Add the text that each row's token ids stand for."""
+    """Add the text that each row's stored token ids stand for; null ids are an empty text."""
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def decode(packed: pa.Array) -> pa.Array:
         codec = _codec(shared.value)
-        for packed in batches:
-            yield pd.Series([codec.decode(np.frombuffer(p, dtype="<u4")) for p in packed], dtype=object)
+        return pa.array([codec.decode(np.frombuffer(p.as_py() or b"", dtype="<u4")) for p in packed], pa.string())
 
     return encoded.withColumn(text, decode(ids))
 
@@ -213,7 +226,7 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode and decode every document: its token count and digests of its ids and its decoded text."""
     vocabulary = read_vocabulary()
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    coded = decode_ids(encode_texts(docs, vocabulary), vocabulary)
+    coded = encode_texts(docs, vocabulary)
     return coded.select(
         "doc_id",
         F.expr("cast(octet_length(ids) / 4 as bigint)").alias("n_tokens"),

@@ -49,8 +49,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document's token ids (little-endian unsigned 32-bit), and whether decoding them gives its text."""
-    vocabulary = byte_pair.read_vocabulary()
-    coded = byte_pair.decode_ids(byte_pair.encode_texts(docs, vocabulary), vocabulary)
+    coded = byte_pair.encode_texts(docs, byte_pair.read_vocabulary())
     return coded.select(
         "doc_id",
         "lang",
