@@ -15,7 +15,7 @@ BATCH_DATE_PATTERN = r"ingestion_date=([^/]*)"
 
 # Order dates are accepted only in this shape, once surrounding white space is
 # removed; anything else (other layouts, impossible days) is an unknown date.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 ISO_DATE_FORMAT = "yyyy-MM-dd"
 
 # Characters removed from both ends of an order date before it is read.

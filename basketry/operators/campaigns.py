@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.sources.storage import Stager
+
 ACTION_CROSS_SELL = "CROSS_SELL"
 
 CROSS_SELL_COLUMNS = [
@@ -125,24 +127,33 @@ def recommend(basket_rows: DataFrame, rules: DataFrame, itemsets: DataFrame, seg
 
     A rule applies when its antecedent is a subset of the basket; consequents
     already in the basket are left out. Rules are looked up by their rarest
-    antecedent item, so a basket meets only rules it might satisfy rather than
-    every rule of its segment. The rule table is broadcast when its count is
-    small; the basket key's partitioning is kept through the lookup, so the
-    final regrouping needs no second shuffle.
+    antecedent item, so a basket meets only rules it might satisfy.
+
+    If the rules are few enough, each segment's are one broadcast map from that
+    item to its rules, and every basket is judged where it lies. More rules are
+    joined by key item and the results regrouped by basket.
     """
     keyed = key_items(rules, itemsets, segment).select(*segment, "key_item", "antecedent", "consequent")
-    n_rules = keyed.count()
-    side = F.broadcast(keyed) if n_rules <= BROADCAST_RULES else keyed
+    keyed = Stager(rules.sparkSession, "recommend")(keyed, "rules")
+
+    def applies(antecedent, consequent, items):
+        return (F.size(F.array_except(antecedent, items)) == 0) & ~F.array_contains(items, consequent)
+
+    if keyed.count() <= BROADCAST_RULES:
+        by_item = keyed.groupBy(*segment, "key_item").agg(F.collect_list(F.struct("antecedent", "consequent")).alias("found"))
+        lookup = by_item.groupBy(*segment).agg(F.map_from_entries(F.collect_list(F.struct("key_item", "found"))).alias("lookup"))
+        near = F.flatten(F.filter(F.transform("items", lambda i: F.try_element_at("lookup", i)), lambda r: r.isNotNull()))
+        fitting = F.filter(near, lambda r: applies(r["antecedent"], r["consequent"], F.col("items")))
+        prediction = F.sort_array(F.array_distinct(F.transform(fitting, lambda r: r["consequent"])))
+        return basket_rows.join(F.broadcast(lookup), segment, "left").select(
+            *segment, "order_id", "items", F.coalesce(prediction, F.array().cast("array<string>")).alias("prediction")
+        )
     probes = basket_rows.select(*segment, "order_id", "items", F.explode_outer("items").alias("key_item"))
-    hits = probes.join(side, [*segment, "key_item"], "left")
-    applies = (
-        F.col("consequent").isNotNull()
-        & (F.size(F.array_except("antecedent", "items")) == 0)
-        & ~F.array_contains("items", F.col("consequent"))
-    )
+    hits = probes.join(keyed, [*segment, "key_item"], "left")
+    fits = F.col("consequent").isNotNull() & applies("antecedent", F.col("consequent"), F.col("items"))
     return hits.groupBy(*segment, "order_id").agg(
         F.first("items").alias("items"),
-        F.sort_array(F.collect_set(F.when(applies, F.col("consequent")))).alias("prediction"),
+        F.sort_array(F.collect_set(F.when(fits, F.col("consequent")))).alias("prediction"),
     )
 
 

@@ -59,9 +59,9 @@ def rank_sorted(values: DataFrame, column: str, partitions: int = RANK_PARTITION
 def highest_number(ids: DataFrame, column: str, prefix: str) -> Column:
     """Scalar: the largest integer after ``prefix`` among ids made of the prefix
     and digits only, or 0."""
-    pattern = "^" + prefix.replace("\\", "\\\\") + "[0-9]+$"
-    digits = F.substring(F.col(column), len(prefix) + 1, 1_000_000).cast("decimal(38,0)")
-    top = ids.where(F.col(column).rlike(pattern)).select(F.coalesce(F.max(digits), F.lit(0).cast("decimal(38,0)")))
+    rest = F.col(column).substr(F.lit(len(prefix) + 1), F.length(column))
+    digits = rest.cast("decimal(38,0)")
+    top = ids.where(F.startswith(column, F.lit(prefix)) & rest.rlike(r"\A[0-9]+\z")).select(F.coalesce(F.max(digits), F.lit(0).cast("decimal(38,0)")))
     return top.scalar()
 
 

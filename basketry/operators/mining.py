@@ -241,6 +241,22 @@ def mine_itemsets(
     return counts, result
 
 
+def count_itemsets(basket_rows: DataFrame, itemsets: DataFrame, segment: list[str]) -> DataFrame:
+    """In how many of their segment's baskets the given itemsets lie: ``(*segment, items, freq)``.
+
+    Baskets are cut down to the items of any given set and equal ones counted
+    once. A set is looked up by its last item, so a basket meets each set once.
+    """
+    singles = itemsets.select(*segment, F.explode("items").alias("item")).distinct()
+    wanted = singles.groupBy(*segment).agg(F.collect_list("item").alias("wanted"))
+    reduced = basket_rows.join(wanted, segment).select(*segment, F.array_intersect("items", "wanted").alias("basket"))
+    weighted = reduced.groupBy(*segment, "basket").agg(F.count(F.lit(1)).alias("w"))
+    sets = itemsets.select(*segment, "items", F.element_at("items", -1).alias("item"))
+    met = weighted.select(*segment, "basket", "w", F.explode("basket").alias("item")).join(sets, [*segment, "item"])
+    inside = met.where(F.size(F.array_except("items", "basket")) == 0)
+    return inside.groupBy(*segment, "items").agg(F.sum("w").cast("bigint").alias("freq"))
+
+
 def association_rules(
     itemsets: DataFrame,
     counts: DataFrame,

@@ -7,7 +7,9 @@ costs no more than its number of map-side partial rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import (
@@ -18,6 +20,7 @@ from basketry.functions.columns import (
     revenue_sum,
     weekday,
 )
+from basketry.sources.storage import Stager
 
 RAW_SALES_COLUMNS = [
     "order_id",
@@ -199,7 +202,8 @@ def high_volume_low_revenue(
     ``1/accuracy`` of the product count, using a fixed-size sketch per task;
     its cut-offs are scalar subqueries that Spark evaluates once.
     """
-    value = product_value(clean)
+    # Totals are computed once, so the cut-offs and the values compared with them agree to the last bit.
+    value = Stager(clean.sparkSession, "product-value")(product_value(clean), "totals")
     if accuracy is None:
         units_cut = F.lit(exact_percentile(value, "units", volume_q))
         rpu_cut = F.lit(exact_percentile(value, "revenue_per_unit", revenue_q))
@@ -212,59 +216,35 @@ def high_volume_low_revenue(
     return picked.select("product_id", "units", "revenue", "revenue_per_unit")
 
 
-def exact_percentile(
-    df: DataFrame, column: str, q: float, accuracy: int = 10000, max_band: int = 50_000
-) -> float | None:
+def exact_percentile(df: DataFrame, column: str, q: float) -> float | None:
     """Exact ``q`` percentile of a numeric column, interpolated between ranks.
 
     An exact percentile aggregate would hold every distinct value in one task.
-    Instead the wanted ranks, floor(q(n-1)) and ceil(q(n-1)), are bracketed:
-    a ``percentile_approx`` sketch (rank error at most 1/accuracy of the rows
-    it sees) gives two values around them, a distributed count places the
-    lower one, and the bracket is narrowed the same way until it holds at most
-    ``max_band`` distinct values. Only those, with their counts, reach the
-    driver -- a fixed amount, however large the column.
+    Instead the distinct values and their counts are dealt into sorted ranges.
+    The ranges' totals -- one row each -- show which of them hold the two
+    ranks wanted, and only those ranges are numbered.
     """
+    stage = Stager(df.sparkSession, "percentile")
     values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    n = values.count()
-    if n == 0:
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = values.groupBy("v").agg(F.count(F.lit(1)).alias("n")).repartitionByRange(parts, "v")
+    ranged = stage(counted.withColumn("part", F.spark_partition_id()), "ranges")
+    totals = ranged.groupBy("part").agg(F.sum("n").alias("n")).orderBy("part").collect()
+    size = sum(row["n"] for row in totals)
+    if not size:
         return None
-    position = q * (n - 1)
-    lo_rank, hi_rank = int(position // 1), int(-(-position // 1))
-    band, offset, size = values, 0, n
-    low = high = None
-    for _ in range(20):
-        if band.select("v").distinct().count() <= max_band:
-            break
-        margin = 2.0 * size / accuracy + 1
-        p_lo = max(0.0, (lo_rank - offset - margin) / size)
-        p_hi = min(1.0, (hi_rank - offset + 1 + margin) / size)
-        bounds = band.agg(
-            F.percentile_approx("v", F.array(F.lit(p_lo), F.lit(p_hi)), F.lit(accuracy)).alias("b")
-        ).first()["b"]
-        new_low = bounds[0] if p_lo > 0 else low
-        new_high = bounds[1] if p_hi < 1 else high
-        if (new_low, new_high) == (low, high):
-            break
-        narrowed = band
-        if new_low is not None:
-            offset += band.where(F.col("v") < F.lit(new_low)).count()
-            narrowed = narrowed.where(F.col("v") >= F.lit(new_low))
-        if new_high is not None:
-            narrowed = narrowed.where(F.col("v") <= F.lit(new_high))
-        band, low, high = narrowed, new_low, new_high
-        size = band.count()
-    counts = band.groupBy("v").count().orderBy("v").collect()
+    position = q * (size - 1)
+    low, high = math.floor(position), math.ceil(position)
     picked: dict[int, float] = {}
-    seen = offset
-    for row in counts:
-        first, seen = seen, seen + row["count"]
-        for rank in (lo_rank, hi_rank):
-            if first <= rank < seen:
-                picked[rank] = row["v"]
-    if lo_rank not in picked or hi_rank not in picked:
-        # The sketch missed its bound; fall back to the whole column.
-        return values.agg(F.percentile("v", F.lit(q)).alias("p")).first()["p"]
-    if lo_rank == hi_rank:
-        return picked[lo_rank]
-    return (hi_rank - position) * picked[lo_rank] + (position - lo_rank) * picked[hi_rank]
+    before = 0
+    for row in totals:
+        inside = [rank for rank in {low, high} if before <= rank < before + row["n"]]
+        if inside:
+            upto = F.sum("n").over(Window.orderBy("v")) + F.lit(before)
+            ordered = ranged.where(F.col("part") == row["part"]).withColumn("upto", upto)
+            for rank in inside:
+                picked[rank] = ordered.where(F.col("upto") > rank).agg(F.min("v")).first()[0]
+        before += row["n"]
+    if low == high:
+        return picked[low]
+    return (high - position) * picked[low] + (position - low) * picked[high]

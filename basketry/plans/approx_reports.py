@@ -9,6 +9,7 @@ from basketry.functions.columns import weekday
 from basketry.operators import mining, sales
 from basketry.plans.common import feeds
 from basketry.plans.mining_reports import SQL_WEEKDAY, WEEKDAY, itemsets_sql, weekday_baskets
+from basketry.sources.storage import Stager
 
 
 def approx_frequent_products(spark: SparkSession, tables_dir: str, min_support: float = mining.MIN_SUPPORT) -> DataFrame:
@@ -39,21 +40,31 @@ def approx_cross_sell_rules_sampled(
     min_lift: float = 1.2,
     publish_confidence: float = 0.4,
 ) -> DataFrame:
-    """Strong weekday rules mined from a random sample of the weekday baskets.
+    """Strong weekday rules whose candidates come from a random sample of the baskets.
 
     Each basket is kept independently with probability ``fraction``: a seeded
     64-bit hash of its key (weekday and order) picks it, so all lines of a
     basket are kept or dropped together and the choice is made on the lines,
-    before any shuffle -- only the sampled lines are ever assembled into
-    baskets. Support is relative to the sampled basket count of the weekday,
-    so the metrics estimate those of the full history.
+    before any shuffle. The costly level-wise search runs on the sample alone,
+    at ``SAMPLE_SLACK`` of the wanted support so that chance hides no frequent
+    set. One pass over all baskets then counts just the sets it found, so a
+    rule's metrics carry no sampling error.
     """
+    stage = Stager(spark, "sampled-rules")
     clean = sales.clean_lines(feeds(tables_dir).sales(spark)).where(F.col("order_date").isNotNull())
     sampled = clean.where(basket_sample(weekday("order_date"), F.col("order_id"), fraction, seed))
-    _, _, rules = mining.mine_rules(mining.weekday_baskets(sampled), WEEKDAY, min_support, min_confidence)
+    _, likely = mining.mine_itemsets(mining.weekday_baskets(sampled), WEEKDAY, min_support * SAMPLE_SLACK)
+    baskets = stage(mining.weekday_baskets(clean), "baskets")
+    counts = mining.basket_counts(baskets, WEEKDAY, min_support)
+    itemsets = mining.count_itemsets(baskets, likely.select("campaign_day", "items"), WEEKDAY)
+    frequent = itemsets.join(counts, WEEKDAY).where(F.col("freq") >= F.col("min_count")).select("campaign_day", "items", "freq")
+    rules = mining.association_rules(stage(frequent, "itemsets"), counts, WEEKDAY, min_confidence)
     return mining.strong_rules(rules, min_lift, publish_confidence)
 
 
+# Share of the wanted support at which the sample is searched.
+SAMPLE_SLACK = 0.6
+
 # Resolution of the sampling probability: one in a billion.
 SAMPLE_SCALE = 1_000_000_000
 

@@ -21,7 +21,7 @@ from basketry.operators import campaigns, mining
 from basketry.operators import catalog as cat
 from basketry.operators import sales
 from basketry.sources.feeds import RAW_PRODUCTS_SCHEMA, RAW_SALES_SCHEMA
-from basketry.sources.storage import read_stored, write_table
+from basketry.sources.storage import Stager, read_stored, write_table
 
 CLEAN_SALES_SCHEMA = T.StructType(
     [f if f.name != "order_date" else T.StructField("order_date", T.DateType()) for f in RAW_SALES_SCHEMA.fields]
@@ -234,20 +234,27 @@ def refresh_partitions(
 ) -> DataFrame:
     """Rebuild the clean sales partitions whose order dates batch ``batch`` touches.
 
-    The touched dates (NULL included) are the dates of ``batch``'s clean
-    lines -- at most one per calendar day, so the list is broadcast. Clean
-    lines of every batch on those dates replace exactly those partitions
-    (dynamic partition overwrite); all other partitions stay as they are.
+    Only the batch's own raw lines and the stored partitions of its dates are
+    read: the dates, at most one per calendar day and NULL included, become
+    partition filters. The stored lines of other batches and the batch's clean
+    lines are staged together and then replace exactly those partitions.
     Returns the rebuilt lines.
     """
-    clean = sales.clean_sales(raw_sales)
-    touched = clean.where(F.col("ingestion_date") == F.lit(batch)).select(
-        F.col("order_date").alias("touched")
-    ).distinct()
-    rebuilt = clean.join(F.broadcast(touched), clean["order_date"].eqNullSafe(touched["touched"]), "left_semi")
+    arrived = sales.clean_sales(raw_sales.where(F.col("ingestion_date") == F.lit(batch)))
+    touched = F.lit(False)
+    months: dict[tuple, list[int]] = {}
+    for row in arrived.select(*CALENDAR).distinct().collect():
+        months.setdefault((row.year, row.month), []).append(row.day)
+    for (year, month), days in months.items():
+        if year is None:
+            touched = touched | F.col("year").isNull()
+        else:
+            touched = touched | ((F.col("year") == year) & (F.col("month") == month) & F.col("day").isin(days))
+    stored = read_clean_sales(spark, path, file_format).where(touched)
+    others = stored.where(~F.col("ingestion_date").eqNullSafe(F.lit(batch)))
+    rebuilt = Stager(spark, "refresh")(others.unionByName(arrived.select(*others.columns)), "lines")
     write_table(calendar_layout(rebuilt), path, CALENDAR, file_format=file_format, dynamic_partitions=True)
-    stored = read_clean_sales(spark, path, file_format)
-    return stored.join(F.broadcast(touched), stored["order_date"].eqNullSafe(touched["touched"]), "left_semi")
+    return read_clean_sales(spark, path, file_format).where(touched)
 
 
 def merge_catalog(

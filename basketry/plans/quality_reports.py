@@ -196,7 +196,7 @@ WITH {_SQL_LINES},
 dated AS (
     SELECT * FROM lines
     WHERE regexp_full_match(batch_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
-      AND try_strptime(batch_date, '%Y-%m-%d') IS NOT NULL AND day IS NOT NULL
+      AND try_strptime(batch_date, '%Y-%m-%d') IS NOT NULL
 ),
 steps AS (
     SELECT batch_date, lag(batch_date) OVER (ORDER BY batch_date) AS prev_date
@@ -207,7 +207,7 @@ k AS (
            CASE WHEN d.day < CAST(s.prev_date AS DATE) THEN 'late'
                 WHEN d.day >= CAST(d.batch_date AS DATE) THEN 'future' END AS kind,
            CAST(d.day - CAST(d.batch_date AS DATE) AS INTEGER) AS days
-    FROM dated d JOIN steps s USING (batch_date)
+    FROM dated d JOIN steps s USING (batch_date) WHERE d.day IS NOT NULL
 )
 SELECT * FROM k WHERE kind IS NOT NULL
 """

@@ -19,13 +19,14 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketry.operators import quality
 from basketry.operators.sales import clean_sales, raw_sales
 from basketry.plans import lake
 from basketry.plans.common import SQL_BATCH_DATE, SQL_CLEAN, feeds, raw_products
-from basketry.sources.feeds import PRODUCT_FEED_SCHEMA, SALES_FEED_SCHEMA, read_csv_feed
-from basketry.sources.storage import workspace_for, write_table
+from basketry.sources.feeds import PRODUCT_FEED_SCHEMA, RAW_SALES_SCHEMA, SALES_FEED_SCHEMA, read_csv_feed
+from basketry.sources.storage import read_stored, workspace_for, write_table
 
 
 def ingest_product_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,12 +134,9 @@ def quarantine_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = quality.validate_sales(f.sales(spark), f.products(spark))
     write_table(checked.where(F.size("reasons") == 0).drop("reasons"), ws.table("valid"), ["ingestion_date"])
     write_table(checked.where(F.size("reasons") > 0), ws.table("quarantine"), ["ingestion_date"])
-    stored = spark.read.parquet(ws.table("quarantine"))
-    return stored.select(
-        *quality.SALES_COLUMNS,
-        F.coalesce(F.col("ingestion_date").cast("string"), F.lit("")).alias("ingestion_date"),
-        "reasons",
-    )
+    reasons = T.StructField("reasons", T.ArrayType(T.StringType()))
+    stored = read_stored(spark, ws.table("quarantine"), T.StructType([*RAW_SALES_SCHEMA.fields, reasons]))
+    return stored.withColumn("ingestion_date", F.coalesce("ingestion_date", F.lit("")))
 
 
 # DuckDB statements of what the table-writing jobs store.

@@ -8,7 +8,6 @@ so that written tables and checkpoints survive the loss of an executor.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from dataclasses import dataclass
 
@@ -19,22 +18,11 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as the session names it.
-
-    A session in local mode without one -- a single machine, where a local
-    folder is shared by construction -- gets a new temporary folder, recorded
-    in the session so every later job uses the same one. On a cluster the
-    setting is required.
-    """
+    """The shared checkpoint folder that the session names; it has to be set."""
     folder = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="basketry-")
-        spark.conf.set(CHECKPOINT_CONF, folder)
-        spark.sparkContext.setCheckpointDir(folder)
-        return folder
-    raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
+    if not folder:
+        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
+    return folder.rstrip("/")
 
 
 @dataclass(frozen=True)
@@ -68,6 +56,8 @@ def write_table(
     writer = df.write.mode(mode).format(file_format)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if file_format == "delta" and mode == "overwrite" and not dynamic_partitions:
+        writer = writer.option("overwriteSchema", True)
     writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic_partitions else "static")
     writer.save(path)
 

@@ -1,22 +1,29 @@
 """Incremental ingest: append only feed files that no earlier load took in.
 
 The load log (``file_path, feed, loaded_at, run_id``) is the record of earlier
-loads, whatever wrote them. A run streams the landing files, drops rows of
-files the log already holds, appends the rest to the raw table through the
-exactly-once file sink, and records every newly loaded file in the log. The
-stream's checkpoint remembers the files it has read, so a run stopped after
-any file resumes where it stopped, and a second run appends nothing.
+loads, whatever wrote them. A run streams the landing files, drops rows of files
+that another load logged, stores the rest in the raw table and only then logs
+their files. Rows and log entries of a micro-batch lie in partitions named after
+the stream's checkpoint and the batch. A batch that was cut off is repeated from
+the checkpoint and replaces exactly what its first attempt wrote, so a run stopped
+at any point and restarted leaves the same tables as one that was not.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from basketry.functions.columns import batch_date
 from basketry.sources.feeds import LOAD_LOG_SCHEMA
+from basketry.sources.storage import write_table
+
+OWN_LOG_SCHEMA = T.StructType([*LOAD_LOG_SCHEMA.fields, T.StructField("load", T.StringType())])
 
 RAW_COLUMNS = {
     "sales": ["order_id", "product_id", "category", "quantity", "price", "order_date", "customer_id"],
@@ -24,21 +31,10 @@ RAW_COLUMNS = {
 }
 
 
-def known_files(history: DataFrame | None, own_log: DataFrame | None, feed: str) -> DataFrame | None:
-    """Distinct file paths of one feed that earlier loads recorded."""
-    logs = [df for df in (history, own_log) if df is not None]
-    if not logs:
-        return None
-    union = logs[0]
-    for df in logs[1:]:
-        union = union.unionByName(df)
-    return union.where(F.col("feed") == F.lit(feed)).select("file_path").distinct()
-
-
 def read_own_log(spark: SparkSession, log_path: str) -> DataFrame | None:
-    """The log this job appends to, or None before its first run."""
+    """The log this job writes, or None before its first run."""
     try:
-        log = spark.read.schema(LOAD_LOG_SCHEMA).parquet(log_path)
+        log = spark.read.schema(OWN_LOG_SCHEMA).parquet(log_path)
         log.limit(1).collect()
     except AnalysisException:
         return None
@@ -65,42 +61,46 @@ def start_ingest(
     checkpoint: str,
     history: DataFrame | None = None,
     available_now: bool = True,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the two queries of an incremental load of ``feed`` ('sales' or 'products').
+) -> StreamingQuery:
+    """Start an incremental load of ``feed`` ('sales' or 'products').
 
     ``lines`` is the stream of feed rows with ``source_file``; ``history`` is
-    the load log of earlier runs. One query appends the new rows to the raw
-    table, partitioned by batch date; the other appends one log row per newly
-    loaded file. Both read the same files and drop the same known files.
+    the load log of earlier runs. Every micro-batch first stores its new rows
+    in the raw table and then logs their files.
     """
     spark = lines.sparkSession
     own = read_own_log(spark, log_path)
-    known = known_files(history, own, feed)
     run_id = next_run_id([df for df in (history, own) if df is not None])
-    new = lines if known is None else lines.join(known, lines["source_file"] == known["file_path"], "left_anti")
-    raw = new.select(*RAW_COLUMNS[feed], batch_date("source_file").alias("ingestion_date"))
-
-    def trigger(writer):
-        return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-
-    q_raw = trigger(
-        raw.writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint}/raw")
-        .partitionBy("ingestion_date")
-        .outputMode("append")
-    ).start(raw_path)
-
-    def record(batch: DataFrame, batch_id: int) -> None:
-        files = batch.select(F.col("source_file").alias("file_path")).distinct()
+    stream_id = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        load = f"{stream_id}-{batch_id}"
+        logged = read_own_log(spark, log_path)
+        mine = None if logged is None else logged.where(F.startswith("load", F.lit(stream_id)))
+        others = None if logged is None else logged.where(~F.startswith("load", F.lit(stream_id)))
+        new = batch
+        for log in (history, others):
+            if log is not None:
+                new = new.join(_files(log, feed), "source_file", "left_anti")
+        raw = new.select(*RAW_COLUMNS[feed], F.lit(load).alias("load"), batch_date("source_file").alias("ingestion_date"))
+        write_table(raw, raw_path, ["load", "ingestion_date"], dynamic_partitions=True)
+        files = new.select("source_file").distinct()
+        if mine is not None:
+            files = files.join(_files(mine.where(F.col("load") != F.lit(load)), feed), "source_file", "left_anti")
         entries = files.select(
-            "file_path",
+            F.col("source_file").alias("file_path"),
             F.lit(feed).alias("feed"),
             F.current_timestamp().alias("loaded_at"),
             F.lit(run_id).alias("run_id"),
+            F.lit(load).alias("load"),
         )
-        entries.write.mode("append").parquet(log_path)
+        write_table(entries, log_path, ["load"], dynamic_partitions=True)
+
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
 
-    q_log = trigger(
-        new.writeStream.option("checkpointLocation", f"{checkpoint}/log").foreachBatch(record)
-    ).start()
-    return q_raw, q_log
+def _files(log: DataFrame, feed: str) -> DataFrame:
+    """Distinct file paths of one feed that a log holds."""
+    return log.where(F.col("feed") == F.lit(feed)).select(F.col("file_path").alias("source_file")).distinct()

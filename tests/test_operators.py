@@ -32,9 +32,7 @@ def test_exact_percentile_matches_numpy(spark, q):
     values = [float(rng.choice([1, 2, 2, 3, 5, 8, 13])) + rng.random() * (i % 3 == 0) for i in range(5001)]
     df = spark.createDataFrame([(v,) for v in values], "v double")
     want = float(np.percentile(values, q * 100, method="linear"))
-    assert sales.exact_percentile(df, "v", q, accuracy=100) == pytest.approx(want, rel=1e-12)
-    # A tiny band limit forces several narrowing passes.
-    assert sales.exact_percentile(df, "v", q, accuracy=100, max_band=50) == pytest.approx(want, rel=1e-12)
+    assert sales.exact_percentile(df, "v", q) == pytest.approx(want, rel=1e-12)
 
 
 def test_connected_components_match_union_find(spark):
