@@ -15,18 +15,15 @@ than a mask. Rows equal in id and text give the same findings once.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm.lines import let
+from basketry.llm.membership import bit_array, in_bits
 
 MASKS = ("110110011", "110011011", "111010101")  # all begin with two ones
 SPAN = 9
 STRETCH = 15
 AGREEMENT = 0.8
-FILTER_WORDS = 1 << 14  # 64-bit words of each bit array
 
 
 def word_hashes(text: Column) -> Column:
@@ -47,23 +44,6 @@ def _places(words: Column) -> Column:
     return F.when(F.size(words) >= SPAN, F.sequence(F.lit(0), F.size(words) - SPAN)).otherwise(F.array().cast("array<int>"))
 
 
-def _bit_array(hashes: DataFrame) -> Column:
-    """A constant array with one bit set for each hash."""
-    spot = F.pmod("hash", F.lit(64 * FILTER_WORDS))
-    one = F.call_function("shiftleft", F.lit(1).cast("bigint"), (spot % 64).cast("int"))
-    words = [0] * FILTER_WORDS
-    for row in hashes.groupBy(F.floor(spot / 64).cast("int").alias("word")).agg(F.bit_or(one).alias("bits")).collect():
-        words[row.word] = row.bits
-    return F.from_json(F.lit(json.dumps(words)), "array<bigint>")
-
-
-def _in(bits: Column, value: Column) -> Column:
-    return let(
-        F.pmod(value, F.lit(64 * FILTER_WORDS)).cast("int"),
-        lambda spot: F.getbit(F.get(bits, F.shiftright(spot, 6)), spot.bitwiseAND(63)) == 1,
-    )
-
-
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -79,15 +59,15 @@ def find_contamination(
         "item_place",
         F.explode(F.array(*[_seed(F.col("item"), F.col("item_place"), m) for m in range(len(MASKS))])).alias("hash"),
     )
-    pair_bits = _bit_array(starts.select(_pair(F.col("item"), F.col("item_place")).alias("hash")))
-    seed_bits = _bit_array(seeds.select("hash"))
+    pair_bits = bit_array(starts.select(_pair(F.col("item"), F.col("item_place")).alias("hash")))
+    seed_bits = bit_array(seeds.select("hash"))
 
     words = F.col("words")
-    likely = F.filter(_places(words), lambda n: _in(pair_bits, _pair(words, n)))
+    likely = F.filter(_places(words), lambda n: in_bits(pair_bits, _pair(words, n)))
     hashed = F.flatten(
         F.transform(likely, lambda n: F.array(*[F.struct(n.alias("place"), _seed(words, n, m).alias("hash")) for m in range(len(MASKS))]))
     )
-    spots = F.filter(hashed, lambda s: _in(seed_bits, s["hash"]))
+    spots = F.filter(hashed, lambda s: in_bits(seed_bits, s["hash"]))
     around = lambda n: F.slice(words, F.greatest(n - STRETCH, F.lit(0)) + 1, F.lit(2 * STRETCH + SPAN))
     hits = (
         docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("key"), word_hashes(F.col(text)).alias("words"))

@@ -16,17 +16,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.llm.membership import bit_array, in_bits, let
 from basketry.sources.storage import Stager
 
 SPREAD = 3
 LEAST_LINES = 2
 
 
-def let(value: Column, use) -> Column:
-    """``use(value)`` with ``value`` computed once, however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
 def line_chunks(text: Column) -> Column:
     """The chunks of a text in order, each as an array of lines."""
 
@@ -72,7 +68,9 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         .groupBy("key")
         .agg(F.collect_list(F.struct("place", "hash", "is_first")).alias("spots"))
     )
-    texts = keyed.dropDuplicates(["key"]).join(nominated, "key")
+    nominated = stage(nominated, "spots")
+    likely = in_bits(bit_array(nominated.select(F.col("key.a").alias("hash"))), F.col("key.a"))
+    texts = keyed.where(likely).dropDuplicates(["key"]).join(nominated, "key")
     read = texts.select("key", "spots", line_chunks(F.col("text")).alias("chunks")).select(
         "key", F.explode(F.transform("spots", lambda s: F.struct(s.alias("spot"), F.get("chunks", s["place"]).alias("chunk")))).alias("x")
     )

@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.llm.membership import bit_array, in_bits
 from basketry.llm.words import mix, shingles, slices, string_bytes, word_hashes
 from basketry.operators.graph import connected_components
 from basketry.sources.storage import Stager
@@ -120,8 +121,9 @@ def _verified(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, size: int,
             ids = pa.array([_set_id(f) for f in found], pa.int64())
             yield pa.RecordBatch.from_arrays([ids, pa.array([f.tobytes() for f in found], pa.binary())], ["set_id", "members"])
 
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1)).alias("doc_id"), "text")
-    sets = texts.join(wanted.select("doc_id").distinct(), "doc_id").select("text").mapInArrow(collect, "set_id bigint, members binary")
+    # Texts let through in vain make sets that no pair asks for; the joins below drop them.
+    likely = in_bits(bit_array(wanted.select(F.xxhash64("doc_id").alias("hash"))), F.xxhash64(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1))))
+    sets = docs.where(likely).select("text").mapInArrow(collect, "set_id bigint, members binary")
     sets = stage(sets.dropDuplicates(["set_id"]), "sets")
 
     @F.arrow_udf("boolean")

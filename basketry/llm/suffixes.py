@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.llm.membership import bit_array, in_bits
 from basketry.llm.words import mix, slices, string_bytes
 from basketry.sources.storage import Stager
 
@@ -178,7 +179,9 @@ def repeated_spans(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
                     [key, pa.array(starts), pa.array(times), pa.array(hashes.view(np.int64))], ["key", "start", "times", "string"]
                 )
 
-    texts = docs.dropDuplicates(["key"]).join(open_blocks, "key").select("key", "text", "blocks")
+    open_blocks = stage(open_blocks, "open")
+    likely = in_bits(bit_array(open_blocks.select(F.col("key").alias("hash"))), F.col("key"))
+    texts = docs.where(likely).dropDuplicates(["key"]).join(open_blocks, "key").select("key", "text", "blocks")
     single = stage(texts.mapInArrow(strings, "key bigint, start bigint, times bigint, string bigint"), "strings")
     again = single.groupBy("string").agg(F.sum("times").alias("times")).where("times > 1").select("string")
     found = single.where("times = 1").join(again, "string", "left_semi")
