@@ -68,7 +68,10 @@ def find_contamination(
         F.transform(likely, lambda n: F.array(*[F.struct(n.alias("place"), _seed(words, n, m).alias("hash")) for m in range(len(MASKS))]))
     )
     spots = F.filter(hashed, lambda s: in_bits(seed_bits, s["hash"]))
-    around = lambda n: F.slice(words, F.greatest(n - STRETCH, F.lit(0)) + 1, F.lit(2 * STRETCH + SPAN))
+
+    def around(n: Column) -> Column:
+        return F.slice(words, F.greatest(n - STRETCH, F.lit(0)) + 1, F.lit(2 * STRETCH + SPAN))
+
     hits = (
         docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("key"), word_hashes(F.col(text)).alias("words"))
         .select("doc_id", "key", F.explode(F.transform(spots, lambda s: F.struct(s["hash"].alias("hash"), s["place"].alias("place"), around(s["place"]).alias("words")))).alias("spot"))

@@ -11,7 +11,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORDS = 1 << 15  # of 64 bits
+WORDS = 1 << 13  # of 64 bits
 
 
 def let(value: Column, use) -> Column:

@@ -58,7 +58,7 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
     """Roughly how many texts hold a shingle, by its last bits, over all texts."""
 
     def count(batches):
-        totals = np.zeros(COUNTERS, dtype=np.int64)
+        totals = np.zeros(COUNTERS, dtype=np.int32)
         for batch in batches:
             for found in _sets(batch.column(0), size):
                 np.add.at(totals, (found & np.uint64(COUNTERS - 1)).astype(np.int64), 1)
@@ -66,8 +66,13 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
 
     parts = docs.select("text").mapInArrow(count, "totals binary").rdd
     if parts.isEmpty():
-        return np.zeros(COUNTERS, dtype=np.int64)
-    return parts.map(lambda row: np.frombuffer(row.totals, dtype=np.int64)).treeReduce(np.add)
+        return np.zeros(COUNTERS, dtype=np.int32)
+    capped = np.iinfo(np.int32).max // 2  # keeps sums within 32 bits; only the order of counts matters
+
+    def add(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.minimum(a, capped) + np.minimum(b, capped)
+
+    return parts.map(lambda row: np.frombuffer(row.totals, dtype=np.int32)).treeReduce(add)
 
 
 def adaptive_prefix(found: np.ndarray, counts: np.ndarray, typical: float, percent: int) -> tuple[np.ndarray, int]:
