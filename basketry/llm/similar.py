@@ -65,7 +65,7 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array([totals.tobytes()])], ["totals"])
 
     parts = docs.select("text").mapInArrow(count, "totals binary").rdd
-    if parts.isEmpty():
+    if not parts.getNumPartitions():
         return np.zeros(COUNTERS, dtype=np.int32)
     capped = np.iinfo(np.int32).max // 2  # keeps sums within 32 bits; only the order of counts matters
 
@@ -159,6 +159,16 @@ def _sizes_fit(a: Column, b: Column, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
+def _needed(percent: int) -> Column:
+    """Prefix shingles that classes ``a`` and ``b`` must share to be similar, given both sizes.
+
+    All that the prefix ending first shares lies in both prefixes, so at most the rest of that
+    class can be shared beyond them.
+    """
+    overlap = F.ceil(percent * (F.col("a_n") + F.col("b_n")) / (100 + percent) - 1e-6)
+    return overlap - F.greatest(F.col("a_n") - F.col("a_length"), F.col("b_n") - F.col("b_length"))
+
+
 def _pivot_pairs(entries: DataFrame, percent: int) -> DataFrame:
     """Classes with a few first classes of their buckets, if they share a third of the prefix with one."""
     firsts = entries.groupBy("shingle").agg(
@@ -182,7 +192,7 @@ def _remaining_pairs(entries: DataFrame, groups: DataFrame, percent: int) -> Dat
     grouped = entries.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
     mixed = grouped.groupBy("shingle").agg(F.min("group").alias("main"), F.max("group").alias("other")).where("main != other")
     rows = grouped.join(mixed.select("shingle", "main"), "shingle")
-    columns = ("set_id", "n", "matches", "group")
+    columns = ("set_id", "n", "length", "group")
     # A bucket's main group is only ever on one side, so its members never meet each other.
     side = rows.where(F.col("group") != F.col("main")).select("shingle", *[F.col(c).alias(f"a_{c}") for c in columns])
     rest = rows.select("shingle", "main", *[F.col(c).alias(f"b_{c}") for c in columns])
@@ -191,7 +201,7 @@ def _remaining_pairs(entries: DataFrame, groups: DataFrame, percent: int) -> Dat
         side.join(rest, "shingle")
         .where((F.col("a_group") != F.col("b_group")) & once & _sizes_fit(F.col("a_n"), F.col("b_n"), percent))
         .groupBy(F.least("a_set_id", "b_set_id").alias("a"), F.greatest("a_set_id", "b_set_id").alias("b"))
-        .agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("a_matches", "b_matches")).alias("needed"))
+        .agg(F.count(F.lit(1)).alias("shared"), F.min(_needed(percent)).alias("needed"))
         .where("shared >= needed")
         .select("a", "b")
     )
