@@ -8,8 +8,8 @@ first. The estimates are a fixed-size table of counts over the whole corpus; its
 time, never a link. Similar texts then share shingles within short prefixes of their ordered
 sets. A longer prefix makes more of those matches necessary: with ``k`` extra shingles, a
 partner must share at least ``k`` of them. Each text takes the ``k`` whose estimated cost --
-entries read plus candidates left to verify -- is least, and a pair needs the smaller ``k``
-of the two.
+entries read plus candidates left to verify -- is least. What a pair must share follows from
+both prefixes and sizes, and is never less than the smaller ``k`` of the two.
 
 No group is ever paired up in full. Texts with equal sets are one class. Classes that share
 many prefix shingles with the first classes of a bucket are verified against those alone, a
@@ -75,8 +75,8 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
     return parts.map(lambda row: np.frombuffer(row.totals, dtype=np.int32)).treeReduce(add)
 
 
-def adaptive_prefix(found: np.ndarray, counts: np.ndarray, typical: float, percent: int) -> tuple[np.ndarray, int]:
-    """The text's prefix, and how many of its shingles a partner with as long a prefix must share."""
+def adaptive_prefix(found: np.ndarray, counts: np.ndarray, typical: float, percent: int) -> np.ndarray:
+    """The text's prefix; each shingle beyond the shortest possible one is one more that partners must share."""
     estimate = counts[(found & np.uint64(COUNTERS - 1)).astype(np.int64)]
     order = np.argsort(estimate, kind="stable")
     needed = (percent * len(found) + 99) // 100
@@ -84,33 +84,31 @@ def adaptive_prefix(found: np.ndarray, counts: np.ndarray, typical: float, perce
     matches = np.arange(1, min(MOST_MATCHES, needed) + 1)
     read = np.cumsum(np.maximum(estimate[order] - typical, 0) + 1)[free + matches - 1]
     best = int(matches[np.argmin(read + VERIFY_COST * read / matches)])
-    return found[order[: free + best]], best
+    return found[order[: free + best]]
 
 
 def profile(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``(doc_id, set_id, n_shingles, matches, prefix)`` for each row ``(doc_id, text)``."""
+    """``(doc_id, set_id, n_shingles, prefix)`` for each row ``(doc_id, text)``."""
     counts = shingle_counts(docs, size)
     shared = docs.sparkSession.sparkContext.broadcast((counts, float(counts.mean())))
 
     def describe(batches):
         for batch in batches:
-            rows: dict[str, list] = {"set_id": [], "n_shingles": [], "matches": [], "prefix": []}
+            rows: dict[str, list] = {"set_id": [], "n_shingles": [], "prefix": []}
             for found in _sets(batch.column(1), size):
-                prefix, matches = adaptive_prefix(found, *shared.value, percent) if len(found) else (found, 0)
+                prefix = adaptive_prefix(found, *shared.value, percent) if len(found) else found
                 rows["set_id"].append(_set_id(found))
                 rows["n_shingles"].append(len(found))
-                rows["matches"].append(matches)
                 rows["prefix"].append(prefix.view(np.int64))
             columns = [
                 batch.column(0),
                 pa.array(rows["set_id"], pa.int64()),
                 pa.array(rows["n_shingles"], pa.int64()),
-                pa.array(rows["matches"], pa.int32()),
                 pa.array(rows["prefix"], pa.list_(pa.int64())),
             ]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", *rows])
 
-    schema = "doc_id bigint, set_id bigint, n_shingles bigint, matches int, prefix array<bigint>"
+    schema = "doc_id bigint, set_id bigint, n_shingles bigint, prefix array<bigint>"
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(describe, schema)
 
 
@@ -146,30 +144,21 @@ def _verified(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, size: int,
 
 
 def _shared_entries(profiles: DataFrame) -> DataFrame:
-    """Prefix entries ``(shingle, set_id, n, matches, length)`` of shingles that two or more classes have there."""
+    """Prefix entries ``(shingle, place, set_id, n, length)`` of shingles that two or more classes have there."""
     classes = profiles.where("n_shingles > 0").dropDuplicates(["set_id"])
     entries = classes.select(
-        F.explode("prefix").alias("shingle"), "set_id", F.col("n_shingles").alias("n"), "matches", F.size("prefix").alias("length")
+        F.posexplode("prefix").alias("place", "shingle"), "set_id", F.col("n_shingles").alias("n"), F.size("prefix").alias("length")
     )
     common = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
     return entries.join(common.select("shingle"), "shingle")
 
 
-def _sizes_fit(a: Column, b: Column, percent: int) -> Column:
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def _least_overlap(percent: int) -> Column:
+    """Shingles that classes ``a`` and ``b`` of their sizes must share to be similar."""
+    return F.ceil(percent * (F.col("a_n") + F.col("b_n")) / (100 + percent) - 1e-6)
 
 
-def _needed(percent: int) -> Column:
-    """Prefix shingles that classes ``a`` and ``b`` must share to be similar, given both sizes.
-
-    All that the prefix ending first shares lies in both prefixes, so at most the rest of that
-    class can be shared beyond them.
-    """
-    overlap = F.ceil(percent * (F.col("a_n") + F.col("b_n")) / (100 + percent) - 1e-6)
-    return overlap - F.greatest(F.col("a_n") - F.col("a_length"), F.col("b_n") - F.col("b_length"))
-
-
-def _pivot_pairs(entries: DataFrame, percent: int) -> DataFrame:
+def _pivot_pairs(entries: DataFrame) -> DataFrame:
     """Classes with a few first classes of their buckets, if they share a third of the prefix with one."""
     firsts = entries.groupBy("shingle").agg(
         *[F.min(F.col("set_id").bitwiseXOR(F.lit(seed))).alias(f"p{n}") for n, seed in enumerate(PIVOT_SEEDS)]
@@ -187,24 +176,34 @@ def _pivot_pairs(entries: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _remaining_pairs(entries: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _remaining_pairs(entries: DataFrame, profiles: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Classes of different groups that share as many prefix shingles as both their prefixes call for."""
     grouped = entries.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
     mixed = grouped.groupBy("shingle").agg(F.min("group").alias("main"), F.max("group").alias("other")).where("main != other")
     rows = grouped.join(mixed.select("shingle", "main"), "shingle")
-    columns = ("set_id", "n", "length", "group")
+    columns = ("set_id", "n", "place", "group")
     # A bucket's main group is only ever on one side, so its members never meet each other.
     side = rows.where(F.col("group") != F.col("main")).select("shingle", *[F.col(c).alias(f"a_{c}") for c in columns])
     rest = rows.select("shingle", "main", *[F.col(c).alias(f"b_{c}") for c in columns])
     once = (F.col("b_group") == F.col("main")) | (F.col("a_set_id") < F.col("b_set_id"))
-    return (
+    # Nothing before the first shingle that two similar classes share is shared, so enough must follow it in both.
+    overlap = _least_overlap(percent)
+    first = (F.col("a_n") - F.col("a_place") >= overlap) & (F.col("b_n") - F.col("b_place") >= overlap)
+    met = (
         side.join(rest, "shingle")
-        .where((F.col("a_group") != F.col("b_group")) & once & _sizes_fit(F.col("a_n"), F.col("b_n"), percent))
-        .groupBy(F.least("a_set_id", "b_set_id").alias("a"), F.greatest("a_set_id", "b_set_id").alias("b"))
-        .agg(F.count(F.lit(1)).alias("shared"), F.min(_needed(percent)).alias("needed"))
-        .where("shared >= needed")
-        .select("a", "b")
+        .where((F.col("a_group") != F.col("b_group")) & once & first)
+        .select(F.least("a_set_id", "b_set_id").alias("a"), F.greatest("a_set_id", "b_set_id").alias("b"))
+        .distinct()
     )
+    classes = profiles.where("n_shingles > 0").dropDuplicates(["set_id"])
+    ends = [
+        classes.select(F.col("set_id").alias(end), F.col("n_shingles").alias(f"{end}_n"), F.col("prefix").alias(f"{end}_prefix"))
+        for end in ("a", "b")
+    ]
+    # All that the prefix ending first shares lies in both prefixes; beyond them is at most the rest of its class.
+    beyond = F.greatest(F.col("a_n") - F.size("a_prefix"), F.col("b_n") - F.size("b_prefix"))
+    shared = F.size(F.array_intersect("a_prefix", "b_prefix"))
+    return met.join(ends[0], "a").join(ends[1], "b").where(shared >= overlap - beyond).select("a", "b")
 
 
 def _groups(links: DataFrame) -> DataFrame:
@@ -220,9 +219,10 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     stage = Stager(docs.sparkSession, "similar")
     profiles = stage(profile(docs, size, percent), "profiles")
     entries = stage(_shared_entries(profiles), "entries")
-    first = _verified(_pivot_pairs(entries, percent), docs, profiles, size, percent, stage)
-    more = _verified(_remaining_pairs(entries, _groups(first), percent), docs, profiles, size, percent, stage)
-    groups = _groups(first.unionByName(more))
+    first = _verified(_pivot_pairs(entries), docs, profiles, size, percent, stage)
+    merged = stage(_groups(first), "merged")
+    more = _verified(_remaining_pairs(entries, profiles, merged, percent), docs, profiles, size, percent, stage)
+    groups = _groups(merged.select(F.col("set_id").alias("a"), F.col("group").alias("b")).unionByName(more))
     placed = profiles.select("doc_id", "set_id", "n_shingles").join(groups, "set_id", "left").withColumn(
         "group", F.coalesce("group", "set_id")
     )
