@@ -185,3 +185,35 @@ def category_pairs(strong: DataFrame, catalog: DataFrame) -> DataFrame:
         F.max("confidence").alias("max_confidence"),
         F.max("lift").alias("max_lift"),
     )
+
+
+def follow_up_purchases(lines: DataFrame, least_percent: int = 1) -> DataFrame:
+    """Ordered pairs of products that customers buy on different days, one after the other.
+
+    ``lines`` are clean sales lines; those without a date, product or customer are left out. A
+    customer counts once for a pair, if any purchase of ``next_product`` is dated after any of
+    ``first_product``. Pairs of fewer than ``least_percent`` of all customers are dropped, so
+    only products with that many buyers are paired, of which a customer has few.
+    """
+    stage = Stager(lines.sparkSession, "follow-up")
+    known = lines.where(F.col("order_date").isNotNull() & F.col("product_id").isNotNull() & F.col("customer_id").isNotNull())
+    bought = stage(
+        known.groupBy("customer_id", "product_id").agg(F.min("order_date").alias("first_day"), F.max("order_date").alias("last_day")),
+        "bought",
+    )
+    everyone = F.lit(bought.select("customer_id").distinct().count())
+    buyers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers")).where(100 * F.col("buyers") >= least_percent * everyone)
+    often = stage(bought.join(buyers, "product_id"), "often")
+    earlier = often.select("customer_id", F.col("product_id").alias("first_product"), "first_day", F.col("buyers").alias("first_buyers"))
+    later = often.select("customer_id", F.col("product_id").alias("next_product"), "last_day", F.col("buyers").alias("next_buyers"))
+    return (
+        earlier.join(later, "customer_id")
+        .where((F.col("first_product") != F.col("next_product")) & (F.col("first_day") < F.col("last_day")))
+        .groupBy("first_product", "next_product", "first_buyers", "next_buyers")
+        .agg(F.count(F.lit(1)).alias("customers"))
+        .where(100 * F.col("customers") >= least_percent * everyone)
+        .withColumn("support", F.col("customers") / everyone)
+        .withColumn("confidence", F.col("customers") / F.col("first_buyers"))
+        .withColumn("lift", F.col("confidence") / (F.col("next_buyers") / everyone))
+        .select("first_product", "next_product", "customers", "support", "confidence", "lift")
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators import campaigns, graph, mining
 from basketry.operators import sales as sales_ops
-from basketry.plans.common import SQL_CURRENT_CATALOG, clean_lines, current_catalog
+from basketry.plans.common import SQL_CLEAN, SQL_CURRENT_CATALOG, clean_lines, current_catalog
 from basketry.sources.storage import Stager
 from basketry.plans.mining_reports import (
     SQL_WEEKDAY,
@@ -206,3 +206,33 @@ LEFT JOIN current_catalog cx ON cx.product_id = p.product_x_id
 LEFT JOIN current_catalog cy ON cy.product_id = p.product_y_id
 GROUP BY 1, 2, 3
 """
+
+
+def follow_up_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that customers buy on a later day than another one, to time follow-up promotions."""
+    return campaigns.follow_up_purchases(clean_lines(spark, tables_dir))
+
+
+FOLLOW_UP_PURCHASES_SQL = f"""
+WITH {SQL_CLEAN},
+bought AS (
+    SELECT customer_id, product_id, min(order_date) AS first_day, max(order_date) AS last_day
+    FROM clean
+    WHERE order_date IS NOT NULL AND product_id IS NOT NULL AND customer_id IS NOT NULL
+    GROUP BY customer_id, product_id
+),
+everyone AS (SELECT count(DISTINCT customer_id) AS n FROM bought),
+buyers AS (SELECT product_id, count(*) AS c FROM bought GROUP BY product_id),
+pairs AS (
+    SELECT a.product_id AS x, b.product_id AS y, count(*) AS customers
+    FROM bought a JOIN bought b ON a.customer_id = b.customer_id
+    WHERE a.product_id <> b.product_id AND a.first_day < b.last_day
+    GROUP BY a.product_id, b.product_id
+)
+SELECT x AS first_product, y AS next_product, customers, customers / n AS support,
+       customers / bx.c AS confidence, (customers / bx.c) / (bought_next.c / n) AS lift
+FROM pairs CROSS JOIN everyone
+JOIN buyers bx ON bx.product_id = x
+JOIN buyers bought_next ON bought_next.product_id = y
+WHERE 100 * customers >= n
+"""
