@@ -89,7 +89,9 @@ def train(docs: DataFrame, per_language: int = PER_LANGUAGE) -> Model:
     def features(texts: pa.Array) -> pa.Array:
         return pa.array([pack(*np.unique(character_features(t.as_py()), return_counts=True)) for t in texts], pa.binary())
 
-    sample = docs.join(F.broadcast(chosen), ["doc_id", "lang"]).select("place", "lang", features("text").alias("features"))
+    # An id with several texts stands for its smallest, so repeated ids cannot swell the sample.
+    known = docs.join(F.broadcast(chosen), ["doc_id", "lang"]).groupBy("doc_id", "lang").agg(F.min("place").alias("place"), F.min("text").alias("text"))
+    sample = known.select("place", "lang", features("text").alias("features"))
     rows = sorted(sample.collect(), key=lambda row: (row.place, row.lang))
     languages = sorted({row.lang for row in rows})
     if not languages:

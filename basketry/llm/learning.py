@@ -16,11 +16,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
     """``(doc_id, text, target)`` of at most ``rows`` labelled documents outside the held-out quarter.
 
     The rows are chosen by a hash of their id, so every run takes the same ones. An id
-    labelled both ways counts as 1.
+    labelled both ways counts as 1, and one with several texts stands for its smallest.
     """
     known = labels.where(F.col(label).isNotNull() & ~held_out()).groupBy("doc_id").agg(F.max(label).alias("target"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return found.groupBy("doc_id", "target").agg(F.min("text").alias("text"))
 
 
 def pack(indices: np.ndarray, counts: np.ndarray) -> bytes:

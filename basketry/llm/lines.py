@@ -81,20 +81,20 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         .join(originals, "hash")
         .where(F.col("chunk") == F.col("original"))
         .groupBy("key")
-        .agg(F.collect_set("place").alias("gone"))
+        .agg(F.collect_set("place").alias("__gone"))
         .withColumnRenamed("key", "__key")
     )
     chunks = F.col("__chunks")
-    kept = F.filter(chunks, lambda c, n: ~F.array_contains("gone", n))
+    kept = F.filter(chunks, lambda c, n: ~F.array_contains("__gone", n))
     joined = docs.withColumn("__key", key).join(stage(removed, "removed"), "__key", "left")
-    changed = F.col("gone").isNotNull()
+    changed = F.col("__gone").isNotNull()
     return (
         joined.withColumn("__chunks", F.when(changed, line_chunks(F.col(text))))
         .withColumn("__kept", F.when(changed, F.flatten(kept)))
         .withColumn("n_lines", F.coalesce(F.length(text) - F.length(F.replace(F.col(text), F.lit("\n"), F.lit(""))) + 1, F.lit(0)))
         .withColumn("n_removed", F.coalesce(F.col("n_lines") - F.size("__kept"), F.lit(0)))
         .withColumn(text, F.when(changed, F.array_join("__kept", "\n")).otherwise(F.col(text)))
-        .drop("__key", "__chunks", "__kept", "gone")
+        .drop("__key", "__chunks", "__kept", "__gone")
     )
 
 

@@ -214,12 +214,12 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
             [pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.binary())], ["n_removed", "n_spans", "kept"]
         )
 
-    joined = docs.withColumn("__key", key).join(spans.withColumnRenamed("key", "__key"), "__key", "left")
+    joined = docs.withColumn("__key", key).join(spans.select(F.col("key").alias("__key"), F.col("spans").alias("__spans")), "__key", "left")
     return (
-        joined.withColumn("__cut", cut(text, "spans"))
+        joined.withColumn("__cut", cut(text, "__spans"))
         .withColumn("n_bytes", F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint"))
         .withColumns({name: F.col(f"__cut.{name}") for name in ("n_removed", "n_spans", "kept")})
-        .drop("__key", "__cut", "spans")
+        .drop("__key", "__cut", "__spans")
     )
 
 

@@ -3,8 +3,9 @@
 A text's features are its distinct words, word pairs, and pairs with one or two words
 between them, hashed into a fixed number of places; A-Z count as a-z and ASCII
 punctuation separates words. The regression is fitted by follow-the-regularised-leader on
-at most ``rows`` labelled documents. Its L1 penalty leaves few weights, which are
-broadcast as pairs of place and weight.
+at most ``rows`` labelled documents. Its L1 penalty is higher than what a feature of one
+document can gather in all passes, so single documents are not learnt by heart. The few
+weights left are broadcast as pairs of place and weight.
 
 An empty or null text gets the score of a text without known features, and so does every
 text if there are no labels: then 0.5. Extra columns pass through.
@@ -25,6 +26,8 @@ from basketry.llm.words import PUNCTUATION, mix, slices, string_bytes, word_hash
 BITS = 20
 SAMPLE_ROWS = 8000
 CUT_OFF = 0.3
+PASSES = 3
+PENALTY = 4.0
 
 
 def gram_places(words: np.ndarray) -> np.ndarray:
@@ -67,8 +70,8 @@ def train(sample: DataFrame) -> Model:
 
     rows = sample.select("doc_id", "target", features("text").alias("features")).collect()
     rows.sort(key=lambda row: (row.doc_id * 2654435761 % 2**32, row.features))
-    learner = FollowTheLeader(1 << BITS, 2, rate=0.1, l1=0.5, l2=1.0)
-    for _ in range(3):
+    learner = FollowTheLeader(1 << BITS, 2, rate=1.0, l1=PENALTY, l2=0.0)
+    for _ in range(PASSES):
         for row in rows:
             places = np.concatenate([[0], np.frombuffer(row.features, dtype=np.uint32)]).astype(np.int64)
             learner.learn(places, np.ones(len(places)), int(row.target))

@@ -104,11 +104,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, url: st
     judged = (
         hits.join(rules, ["rule_host", "rule_path"])
         .groupBy("host", "path")
-        .agg(F.max(F.struct(length.alias("length"), F.concat("rule_host", "rule_path").alias("rule"), "rule_verdict")).alias("found"))
+        .agg(F.max(F.struct(length.alias("length"), F.concat("rule_host", "rule_path").alias("rule"), "rule_verdict")).alias("__found"))
     )
     return parsed.join(judged, ["host", "path"], "left").withColumns(
-        {"rule": F.col("found.rule"), "verdict": F.coalesce("found.rule_verdict", F.lit(default))}
-    ).drop("found")
+        {"rule": F.col("__found.rule"), "verdict": F.coalesce("__found.rule_verdict", F.lit(default))}
+    ).drop("__found")
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from basketry.llm import byte_pair, contamination, language, lines, nearest, quality, similar, suffixes, toxicity, urls
+from basketry.llm import byte_pair, contamination, language, learning, lines, nearest, quality, similar, suffixes, toxicity, urls
 
 WORDS = [f"w{chr(97 + n % 26)}{n}" for n in range(400)]
 
@@ -158,3 +158,26 @@ def test_classifiers_score_odd_and_empty_tables(spark, empty):
     spoken = docs.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "aa").otherwise("bb"))
     told = {r.doc_id: (r.lang_pred, r.score) for r in language.identify(docs, language.train(spoken)).collect()}
     assert empty or told[900] == told[901] == told[902] == ("und", 0.0)
+
+
+def test_columns_named_like_internal_ones_pass_through(spark):
+    names = ("spans", "gone", "found", "kept_by", "key", "hash", "place", "shard")
+    docs = table(spark, [prose(1, 200), prose(2, 30)]).withColumns({name: F.lit(name) for name in names})
+    docs = docs.withColumn("url", F.lit("http://a.net/"))
+    rules = spark.createDataFrame(urls.RULES, "rule_host string, rule_path string, rule_verdict string")
+    results = [
+        suffixes.remove_repeats(docs),
+        lines.dedup_lines(docs),
+        urls.judge_urls(docs, rules),
+        byte_pair.encode_texts(docs, byte_pair.read_vocabulary()),
+    ]
+    for result in results:
+        rows = result.select("doc_id", *names).collect()
+        assert len(rows) == 6 and all(tuple(row)[1:] == names for row in rows)
+
+
+def test_repeated_ids_do_not_swell_a_training_sample(spark):
+    docs = spark.createDataFrame([(n % 5, f"text {n}") for n in range(200)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(n, n % 2) for n in range(5)] * 3, "doc_id bigint, toxic int")
+    sample = learning.labelled_sample(docs, labels, "toxic", 3).collect()
+    assert len(sample) <= 3 and len({row.doc_id for row in sample}) == len(sample)
