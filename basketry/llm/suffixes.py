@@ -153,7 +153,9 @@ def repeated_spans(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     family = SuffixFamily(docs.sparkSession)
     for batch in range(batches):
         family.add(entries.where(F.col("batch") == batch).select("core"))
-    candidates = stage(entries.drop("batch").join(family.repeats(), "core"), "candidates")
+    # Stored first, so that the join reads plain shuffles on both sides and a core behind many rows can be split.
+    repeats = stage(family.repeats(), "repeats")
+    candidates = stage(entries.drop("batch").join(repeats, "core"), "candidates")
 
     # Equal blocks repeat each other; one of them stands for all when blocks of a core differ.
     wholes = candidates.groupBy("core", "whole").agg(
@@ -184,7 +186,7 @@ def repeated_spans(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     texts = docs.where(likely).dropDuplicates(["key"]).join(open_blocks, "key").select("key", "text", "blocks")
     single = stage(texts.mapInArrow(strings, "key bigint, start bigint, times bigint, string bigint"), "strings")
     again = single.groupBy("string").agg(F.sum("times").alias("times")).where("times > 1").select("string")
-    found = single.where("times = 1").join(again, "string", "left_semi")
+    found = single.where("times = 1").join(stage(again, "again"), "string", "left_semi")
     spans = settled.select("key", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end")).unionByName(
         found.select("key", "start", (F.col("start") + LENGTH).alias("end"))
     )
