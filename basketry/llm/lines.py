@@ -62,8 +62,9 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         .agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("id", "key", "place")).alias("first"))
         .where(F.col("times") > 1)
     )
+    # Stored first, so that the join reads plain shuffles on both sides and a chunk behind many rows can be split.
     nominated = (
-        places.join(repeated, "hash")
+        places.join(stage(repeated, "repeated"), "hash")
         .withColumn("is_first", F.struct("id", "key", "place") == F.col("first"))
         .groupBy("key")
         .agg(F.collect_list(F.struct("place", "hash", "is_first")).alias("spots"))
