@@ -226,8 +226,10 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     placed = profiles.select("doc_id", "set_id", "n_shingles").join(groups, "set_id", "left").withColumn(
         "group", F.coalesce("group", "set_id")
     )
+    placed = stage(placed, "placed")
     names = placed.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return placed.join(names, "group", "left").select(
+    # Stored first, so that the join reads plain shuffles on both sides and a large group can be split.
+    return placed.join(stage(names, "names"), "group", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
     )
 
