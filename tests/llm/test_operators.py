@@ -181,3 +181,15 @@ def test_repeated_ids_do_not_swell_a_training_sample(spark):
     labels = spark.createDataFrame([(n, n % 2) for n in range(5)] * 3, "doc_id bigint, toxic int")
     sample = learning.labelled_sample(docs, labels, "toxic", 3).collect()
     assert len(sample) <= 3 and len({row.doc_id for row in sample}) == len(sample)
+
+
+def test_rare_insults_are_learnt_among_many_other_words(spark):
+    # Made-up insults; each marks few texts, and every text holds many word pairs of its own.
+    insults = ["vile", "rotten", "dreadful", "wretched"]
+    texts = [f"{prose(n, 30)} {insults[n // 5 % 4] if n % 5 == 0 else ''} {prose(n + 9000, 30)}" for n in range(2000)]
+    docs = spark.createDataFrame([(n, t, int(n % 5 == 0)) for n, t in enumerate(texts)], "doc_id bigint, text string, target int")
+    model = toxicity.train(docs.where("doc_id < 1600"))
+    judged = toxicity.score_toxicity(docs.where("doc_id >= 1600"), model).collect()
+    caught = [row.score >= toxicity.CUT_OFF for row in judged if row.target]
+    alarms = [row.score >= toxicity.CUT_OFF for row in judged if not row.target]
+    assert np.mean(caught) >= 0.9 and np.mean(alarms) <= 0.05
