@@ -1,14 +1,13 @@
-"""Removal of repeated runs of lines, found by content-defined chunks.
+"""Removal of passages that an earlier text, or an earlier part of the same text, holds.
 
-A text's lines are cut into chunks. A cut falls after a line where the hash of that line
-and the one before it is divisible by ``SPREAD``, so inserted or deleted lines move only the
-cuts next to them and a passage shared by texts is cut alike in each. A chunk of two or more
-lines that occurs anywhere else, in the same text or another, stays only at its first
-occurrence (by smallest document id, then position). Equal hashes only nominate chunks; a
-chunk goes after its text has been compared with the first occurrence.
+A passage is a run of two or more lines. Every pair of neighbouring lines is looked up in all
+texts by its MD5 digest, and its lines stay only at its first occurrence (by smallest document
+id, then position). The pairs of a longer run overlap, so it goes from its
+first line to its last. Of each different line at least the first occurrence stays.
 
-Null and empty texts stay as they are. Rows equal in id and text count as one document and
-are treated alike. Other columns pass through.
+Blank lines belong to the line before them; they and white space at the end of a line do not
+make passages differ. Null and empty texts stay as they are. Rows equal in id and text count
+as one document and are treated alike. Other columns pass through.
 """
 
 from __future__ import annotations
@@ -16,86 +15,71 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm.membership import bit_array, in_bits, let
+from basketry.llm.membership import let
 from basketry.sources.storage import Stager
 
-SPREAD = 3
-LEAST_LINES = 2
+BLANKS = " \t\r\n"
 
 
-def line_chunks(text: Column) -> Column:
-    """The chunks of a text in order, each as an array of lines."""
+def text_lines(text: Column) -> Column:
+    """The lines of a text, each with the blank lines behind it; joined by newlines they give the text."""
+    return F.split(text, r"\n(?![ \t\r]*(?:\n|\z))")
 
-    def cut(lines: Column) -> Column:
-        def ends(hashes: Column) -> Column:
-            inner = F.filter(
-                F.sequence(F.lit(1), F.size(hashes)),
-                lambda n: (n == F.size(hashes)) | (F.pmod(F.xxhash64(F.get(hashes, n - 2), F.get(hashes, n - 1)), F.lit(SPREAD)) == 0),
-            )
-            return let(
-                inner,
-                lambda e: F.transform(
-                    e, lambda end, n: let(F.coalesce(F.get(e, n - 1), F.lit(0)), lambda start: F.slice(lines, start + 1, end - start))
-                ),
-            )
 
-        return let(F.transform(lines, lambda line: F.xxhash64(line)), ends)
+def line_passages(text: Column) -> Column:
+    """``(place, size, hash)`` of every pair of neighbouring lines."""
 
-    return let(F.split(text, "\n"), cut)
+    def described(line: Column) -> Column:
+        return F.struct(F.when(line != "", F.md5(line)).alias("hash"))
+
+    def passages(lines: Column) -> Column:
+        def passage(place: Column, size: int, digest: Column) -> Column:
+            return F.struct(place.alias("place"), F.lit(size).alias("size"), F.unhex(digest).alias("hash"))
+
+        pairs = F.transform(lines, lambda line, n: passage(n, 2, F.md5(F.concat(line["hash"], F.get(lines, n + 1)["hash"]))))
+        return F.filter(pairs, lambda p: p["hash"].isNotNull())
+
+    trimmed = F.transform(text_lines(text), lambda line: F.rtrim(line, F.lit(BLANKS)))
+    return let(F.transform(trimmed, described), passages)
+
+
+def count_lines(text: Column) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
 
 
 def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without repeated chunks, plus ``n_lines`` and ``n_removed``."""
+    """The documents without repeated passages, plus ``n_lines`` and ``n_removed``."""
     stage = Stager(docs.sparkSession, "lines")
     key = F.struct(F.xxhash64(doc_id, text).alias("a"), F.xxhash64(text, doc_id).alias("b"))
-    keyed = docs.select(F.col(doc_id).alias("id"), key.alias("key"), F.col(text).alias("text"))
-
-    chunk = F.col("chunk")
-    places = (
-        keyed.select("id", "key", F.posexplode(line_chunks(F.col("text"))).alias("place", "chunk"))
-        .where(F.size("chunk") >= LEAST_LINES)
-        .select("id", "key", "place", F.xxhash64(chunk).alias("hash"))
-    )
-    places = stage(places.distinct(), "places")
-    repeated = (
-        places.groupBy("hash")
-        .agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("id", "key", "place")).alias("first"))
-        .where(F.col("times") > 1)
-    )
-    # Stored first, so that the join reads plain shuffles on both sides and a chunk behind many rows can be split.
-    nominated = (
-        places.join(stage(repeated, "repeated"), "hash")
-        .withColumn("is_first", F.struct("id", "key", "place") == F.col("first"))
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("place", "hash", "is_first")).alias("spots"))
-    )
-    nominated = stage(nominated, "spots")
-    likely = in_bits(bit_array(nominated.select(F.col("key.a").alias("hash"))), F.col("key.a"))
-    texts = keyed.where(likely).dropDuplicates(["key"]).join(nominated, "key")
-    read = texts.select("key", "spots", line_chunks(F.col("text")).alias("chunks")).select(
-        "key", F.explode(F.transform("spots", lambda s: F.struct(s.alias("spot"), F.get("chunks", s["place"]).alias("chunk")))).alias("x")
-    )
-    read = stage(read.select("key", "x.spot.*", "x.chunk"), "nominated")
-    originals = read.where("is_first").select("hash", F.col("chunk").alias("original"))
+    places = docs.select(F.col(doc_id).alias("id"), key.alias("key"), F.explode(line_passages(F.col(text))).alias("passage"))
+    places = stage(places.select("id", "key", "passage.*"), "places")
+    spot = F.struct("id", "key", "place")
+    repeated = places.groupBy("hash").agg(F.count(F.lit(1)).alias("times"), F.min(spot).alias("first")).where(F.col("times") > 1)
+
+    # A pair that overlaps its own first occurrence ("a, a, a") leaves that one whole.
+    overlaps = (F.col("size") == 2) & (F.col("key") == F.col("first.key")) & (F.col("place") == F.col("first.place") + 1)
+    start = F.col("place") + F.when(overlaps, 1).otherwise(0)
+    # Stored first, so that the join reads plain shuffles on both sides and a passage behind many rows can be split.
     removed = (
-        read.where(~F.col("is_first"))
-        .join(originals, "hash")
-        .where(F.col("chunk") == F.col("original"))
-        .groupBy("key")
-        .agg(F.collect_set("place").alias("__gone"))
-        .withColumnRenamed("key", "__key")
+        places.join(stage(repeated.drop("times"), "repeated"), "hash")
+        .where(spot != F.col("first"))
+        .select("key", F.explode(F.sequence(start, F.col("place") + F.col("size") - 1)).alias("line"))
+        .groupBy(F.col("key").alias("__key"))
+        .agg(F.collect_set("line").alias("__gone"))
     )
-    chunks = F.col("__chunks")
-    kept = F.filter(chunks, lambda c, n: ~F.array_contains("__gone", n))
-    joined = docs.withColumn("__key", key).join(stage(removed, "removed"), "__key", "left")
+    # The list grows with the texts, so it is never sent whole to every executor.
+    joined = docs.withColumn("__key", key).join(stage(removed, "removed").hint("merge"), "__key", "left")
     changed = F.col("__gone").isNotNull()
+    kept = F.filter(text_lines(F.col(text)), lambda line, n: ~F.array_contains("__gone", n))
+    # Blank lines at the start of a text do not outlive all others.
+    is_left = F.exists("__kept", lambda line: F.rtrim(line, F.lit(BLANKS)) != "")
     return (
-        joined.withColumn("__chunks", F.when(changed, line_chunks(F.col(text))))
-        .withColumn("__kept", F.when(changed, F.flatten(kept)))
-        .withColumn("n_lines", F.coalesce(F.length(text) - F.length(F.replace(F.col(text), F.lit("\n"), F.lit(""))) + 1, F.lit(0)))
-        .withColumn("n_removed", F.coalesce(F.col("n_lines") - F.size("__kept"), F.lit(0)))
-        .withColumn(text, F.when(changed, F.array_join("__kept", "\n")).otherwise(F.col(text)))
-        .drop("__key", "__chunks", "__kept", "__gone")
+        joined.withColumn("__kept", F.when(changed, kept))
+        .withColumn("__left", F.when(is_left, F.array_join("__kept", "\n")))
+        .withColumn("n_lines", F.coalesce(count_lines(F.col(text)), F.lit(0)))
+        .withColumn("n_removed", F.when(changed, F.col("n_lines") - F.coalesce(count_lines(F.col("__left")), F.lit(0))).otherwise(0))
+        .withColumn(text, F.when(changed, F.coalesce("__left", F.lit(""))).otherwise(F.col(text)))
+        .drop("__key", "__kept", "__left", "__gone")
     )
 
 

@@ -114,8 +114,35 @@ def test_repeated_line_passages_stay_once(spark):
     texts = [prose(1, 9) + "\n" + passage, prose(2, 9) + "\n" + prose(3, 9) + "\n" + passage, prose(4, 9)]
     found = {r.doc_id: r for r in lines.dedup_lines(table(spark, texts).where("doc_id < 900 or text is null").distinct()).collect()}
     assert found[0].text == texts[0] and found[2].text == texts[2] and found[900].text is None
-    assert found[1].n_removed >= 6
-    assert set(found[1].text.split("\n")) <= set(texts[1].split("\n"))
+    assert found[1].n_removed == 12
+    assert found[1].text == prose(2, 9) + "\n" + prose(3, 9)
+
+
+def test_repeated_lines_match_brute_force(spark):
+    draw = random.Random(5)
+    short = [prose(n, 4) for n in range(30)]
+    texts = ["\n".join(draw.choice(short) for _ in range(draw.randint(1, 12))) for _ in range(60)]
+    seen, want = {}, {}
+    for doc, text in enumerate(texts):
+        rows = text.split("\n")
+        gone = set()
+        for n in range(len(rows)):
+            for passage in [tuple(rows[n : n + 2])] * (n + 1 < len(rows)):
+                first = seen.setdefault(passage, (doc, n))
+                if first != (doc, n):
+                    overlaps = len(passage) == 2 and first == (doc, n - 1)
+                    gone.update(range(n + overlaps, n + len(passage)))
+        want[doc] = (len(gone), "\n".join(row for n, row in enumerate(rows) if n not in gone))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.doc_id: (r.n_removed, r.text) for r in lines.dedup_lines(docs).collect()} == want
+
+
+def test_blank_lines_make_no_passage(spark):
+    one, two, three = prose(1, 5), prose(2, 5), prose(3, 5)
+    texts = [f"{one}\n\n\n{two}", f"{three}\n\n\n{one}\n\n", f"\n\n{one}\n{two}\n"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in lines.dedup_lines(docs).collect()}
+    assert found == {0: (4, 0, texts[0]), 1: (6, 0, texts[1]), 2: (5, 5, "")}
 
 
 def test_contamination_survives_a_replaced_word(spark):
