@@ -1,8 +1,9 @@
 """Removal of passages that an earlier text, or an earlier part of the same text, holds.
 
-A passage is a run of two or more lines. Every pair of neighbouring lines is looked up in all
-texts by its MD5 digest, and its lines stay only at its first occurrence (by smallest document
-id, then position). The pairs of a longer run overlap, so it goes from its
+A passage is a run of two or more lines, or a single line of over ``LONG_LINE`` words
+(separated by white space). Every pair of neighbouring lines and every such long line is
+looked up in all texts by its MD5 digest, and its lines stay only at its first occurrence (by
+smallest document id, then position). The pairs of a longer run overlap, so it goes from its
 first line to its last. Of each different line at least the first occurrence stays.
 
 Blank lines belong to the line before them; they and white space at the end of a line do not
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from basketry.llm.membership import let
 from basketry.sources.storage import Stager
 
+LONG_LINE = 50
 BLANKS = " \t\r\n"
 
 
@@ -27,17 +29,20 @@ def text_lines(text: Column) -> Column:
 
 
 def line_passages(text: Column) -> Column:
-    """``(place, size, hash)`` of every pair of neighbouring lines."""
+    """``(place, size, hash)`` of every pair of neighbouring lines and of every long line."""
 
     def described(line: Column) -> Column:
-        return F.struct(F.when(line != "", F.md5(line)).alias("hash"))
+        # So many words need twice as many characters; shorter lines are not split.
+        is_long = (F.length(line) > 2 * LONG_LINE) & (F.size(F.split(line, r"\s+")) > LONG_LINE)
+        return F.struct(F.when(line != "", F.md5(line)).alias("hash"), is_long.alias("is_long"))
 
     def passages(lines: Column) -> Column:
         def passage(place: Column, size: int, digest: Column) -> Column:
             return F.struct(place.alias("place"), F.lit(size).alias("size"), F.unhex(digest).alias("hash"))
 
         pairs = F.transform(lines, lambda line, n: passage(n, 2, F.md5(F.concat(line["hash"], F.get(lines, n + 1)["hash"]))))
-        return F.filter(pairs, lambda p: p["hash"].isNotNull())
+        long = F.transform(lines, lambda line, n: passage(n, 1, F.when(line["is_long"], line["hash"])))
+        return F.filter(F.concat(pairs, long), lambda p: p["hash"].isNotNull())
 
     trimmed = F.transform(text_lines(text), lambda line: F.rtrim(line, F.lit(BLANKS)))
     return let(F.transform(trimmed, described), passages)

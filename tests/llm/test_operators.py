@@ -121,13 +121,14 @@ def test_repeated_line_passages_stay_once(spark):
 def test_repeated_lines_match_brute_force(spark):
     draw = random.Random(5)
     short = [prose(n, 4) for n in range(30)]
-    texts = ["\n".join(draw.choice(short) for _ in range(draw.randint(1, 12))) for _ in range(60)]
+    long = [prose(n, 51) for n in range(30, 36)]
+    texts = ["\n".join(draw.choice(short + long) for _ in range(draw.randint(1, 12))) for _ in range(60)]
     seen, want = {}, {}
     for doc, text in enumerate(texts):
         rows = text.split("\n")
         gone = set()
-        for n in range(len(rows)):
-            for passage in [tuple(rows[n : n + 2])] * (n + 1 < len(rows)):
+        for n, row in enumerate(rows):
+            for passage in [tuple(rows[n : n + 2])] * (n + 1 < len(rows)) + [(row,)] * (row in long):
                 first = seen.setdefault(passage, (doc, n))
                 if first != (doc, n):
                     overlaps = len(passage) == 2 and first == (doc, n - 1)
