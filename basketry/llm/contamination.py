@@ -5,12 +5,13 @@ A seed is a mask over neighbouring words: words under a 1 are hashed together, w
 benchmark items and of the documents is hashed under each mask and the hashes are joined. A
 hit is then verified: item and text are aligned at the hit, and among the stretches of
 ``STRETCH`` item words around it (the whole item if it is shorter) one must agree in
-``AGREEMENT`` of its words.
+``AGREEMENT`` of its words. The masks are chosen so that at least one of them fits between the
+replaced words wherever those are, for every number of them that this test allows.
 
 Two constant bit arrays built from the benchmark keep nearly all other places out of the
 join; a full array only lets more places through. Words are lower-cased and separated by
-white space. Null or empty texts and items hold nothing, and neither do items of fewer words
-than a mask. Rows equal in id and text give the same findings once.
+white space. Null or empty texts and items hold nothing, and neither do items of fewer than
+``LEAST_WORDS`` words. Rows equal in id and text give the same findings once.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 
 from basketry.llm.membership import bit_array, in_bits
 
-MASKS = ("110110011", "110011011", "111010101")  # all begin with two ones
-SPAN = 9
+MASKS = ("111111", "1111011", "11100111", "11011011", "110101011")  # all begin with two ones
+SHORTEST = min(map(len, MASKS))
+LEAST_WORDS = 9
 STRETCH = 15
 AGREEMENT = 0.8
 
@@ -35,13 +37,19 @@ def _pair(words: Column, place: Column) -> Column:
     return F.xxhash64(F.get(words, place), F.get(words, place + 1))
 
 
-def _seed(words: Column, place: Column, mask: int) -> Column:
-    return F.xxhash64(F.lit(mask), *[F.get(words, place + n) for n, bit in enumerate(MASKS[mask]) if bit == "1"])
+def _seeds(words: Column, place: Column) -> Column:
+    """The hash under each mask; null where the mask reaches beyond the last word."""
+
+    def seed(number: int, mask: str) -> Column:
+        seen = [F.get(words, place + n) for n, bit in enumerate(mask) if bit == "1"]
+        return F.when(place + len(mask) <= F.size(words), F.xxhash64(F.lit(number), *seen))
+
+    return F.array(*[seed(number, mask) for number, mask in enumerate(MASKS)])
 
 
 def _places(words: Column) -> Column:
     """Every place at which a mask fits."""
-    return F.when(F.size(words) >= SPAN, F.sequence(F.lit(0), F.size(words) - SPAN)).otherwise(F.array().cast("array<int>"))
+    return F.when(F.size(words) >= SHORTEST, F.sequence(F.lit(0), F.size(words) - SHORTEST)).otherwise(F.array().cast("array<int>"))
 
 
 def find_contamination(
@@ -51,26 +59,26 @@ def find_contamination(
 
     ``key`` tells documents of one id with different texts apart.
     """
-    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("item")).where(F.size("item") >= SPAN)
+    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("item")).where(F.size("item") >= LEAST_WORDS)
     starts = items.select("item_id", "item", F.explode(_places(F.col("item"))).alias("item_place"))
     seeds = starts.select(
         "item_id",
         "item",
         "item_place",
-        F.explode(F.array(*[_seed(F.col("item"), F.col("item_place"), m) for m in range(len(MASKS))])).alias("hash"),
-    )
+        F.explode(_seeds(F.col("item"), F.col("item_place"))).alias("hash"),
+    ).where(F.col("hash").isNotNull())
     pair_bits = bit_array(starts.select(_pair(F.col("item"), F.col("item_place")).alias("hash")))
     seed_bits = bit_array(seeds.select("hash"))
 
     words = F.col("words")
     likely = F.filter(_places(words), lambda n: in_bits(pair_bits, _pair(words, n)))
     hashed = F.flatten(
-        F.transform(likely, lambda n: F.array(*[F.struct(n.alias("place"), _seed(words, n, m).alias("hash")) for m in range(len(MASKS))]))
+        F.transform(likely, lambda n: F.transform(_seeds(words, n), lambda h: F.struct(n.alias("place"), h.alias("hash"))))
     )
     spots = F.filter(hashed, lambda s: in_bits(seed_bits, s["hash"]))
 
     def around(n: Column) -> Column:
-        return F.slice(words, F.greatest(n - STRETCH, F.lit(0)) + 1, F.lit(2 * STRETCH + SPAN))
+        return F.slice(words, F.greatest(n - STRETCH, F.lit(0)) + 1, F.lit(2 * STRETCH))
 
     hits = (
         docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("key"), word_hashes(F.col(text)).alias("words"))
@@ -81,7 +89,7 @@ def find_contamination(
     # The document's word beside the item's word n lies at n - item_place + min(place, STRETCH) of the slice.
     shift = F.least("place", F.lit(STRETCH)) - F.col("item_place")
     size = F.least(F.size("item"), F.lit(STRETCH))
-    first = F.greatest(F.col("item_place") + SPAN - size, F.lit(0))
+    first = F.greatest(F.col("item_place") + SHORTEST - size, F.lit(0))
     last = F.least("item_place", F.size("item") - size)
 
     def share(start: Column) -> Column:

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -155,6 +156,20 @@ def test_contamination_survives_a_replaced_word(spark):
     assert [(r.doc_id, r.item_id) for r in contamination.find_contamination(docs, benchmark).collect()] == [(0, 5)]
 
 
+def test_masks_fit_between_all_allowed_replacements(spark):
+    # Every set of replaced words that leaves a stretch in agreement, in a text of its own.
+    rows, sizes = [], (9, 10, 14, 15)
+    for size in sizes:
+        words = prose(size, size).split()
+        most = max(n for n in range(size) if (size - n) / size >= contamination.AGREEMENT)
+        for replaced in combinations(range(size), most):
+            rows.append((len(rows), size, " ".join("other" if n in replaced else w for n, w in enumerate(words))))
+    docs = spark.createDataFrame(rows, "doc_id bigint, size int, text string")
+    benchmark = spark.createDataFrame([(n, prose(n, n)) for n in sizes], "item_id bigint, text string")
+    found = contamination.find_contamination(docs, benchmark).select("doc_id", "item_id").collect()
+    assert {tuple(row) for row in found} == {row[:2] for row in rows}
+
+
 def test_repeated_strings_match_brute_force(spark):
     shared = prose(9, 200)
     texts = [prose(1, 60) + shared, prose(2, 80) + shared[100:900] + prose(3, 50), "ab" * 500, prose(4, 300)]
