@@ -10,20 +10,27 @@ replaced words wherever those are, for every number of them that this test allow
 
 Two constant bit arrays built from the benchmark keep nearly all other places out of the
 join; a full array only lets more places through. Words are lower-cased and separated by
-white space. Null or empty texts and items hold nothing, and neither do items of fewer than
-``LEAST_WORDS`` words. Rows equal in id and text give the same findings once.
+white space. Null or empty texts and items hold nothing. Short items have masks of their own,
+down to a single word, and cost a further pass over the texts only if there are any. Rows
+equal in id and text give the same findings once.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm.membership import bit_array, in_bits
 
-MASKS = ("111111", "1111011", "11100111", "11011011", "110101011")  # all begin with two ones
-SHORTEST = min(map(len, MASKS))
-LEAST_WORDS = 9
+# Masks by the least number of words of the items they serve. All but the last begin with two ones.
+MASKS = {
+    9: ("111111", "1111011", "11100111", "11011011", "110101011"),
+    3: ("111", "11011"),
+    2: ("11",),
+    1: ("1",),
+}
 STRETCH = 15
 AGREEMENT = 0.8
 
@@ -33,23 +40,24 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def _pair(words: Column, place: Column) -> Column:
-    return F.xxhash64(F.get(words, place), F.get(words, place + 1))
+def _start(words: Column, place: Column, masks: tuple[str, ...]) -> Column:
+    """The hash of the words that every mask looks at first."""
+    return F.xxhash64(*[F.get(words, place + n) for n in range(min(2, len(masks[0])))])
 
 
-def _seeds(words: Column, place: Column) -> Column:
+def _seeds(words: Column, place: Column, masks: tuple[str, ...]) -> Column:
     """The hash under each mask; null where the mask reaches beyond the last word."""
 
     def seed(number: int, mask: str) -> Column:
         seen = [F.get(words, place + n) for n, bit in enumerate(mask) if bit == "1"]
         return F.when(place + len(mask) <= F.size(words), F.xxhash64(F.lit(number), *seen))
 
-    return F.array(*[seed(number, mask) for number, mask in enumerate(MASKS)])
+    return F.array(*[seed(number, mask) for number, mask in enumerate(masks)])
 
 
-def _places(words: Column) -> Column:
+def _places(words: Column, shortest: int) -> Column:
     """Every place at which a mask fits."""
-    return F.when(F.size(words) >= SHORTEST, F.sequence(F.lit(0), F.size(words) - SHORTEST)).otherwise(F.array().cast("array<int>"))
+    return F.when(F.size(words) >= shortest, F.sequence(F.lit(0), F.size(words) - shortest)).otherwise(F.array().cast("array<int>"))
 
 
 def find_contamination(
@@ -59,21 +67,33 @@ def find_contamination(
 
     ``key`` tells documents of one id with different texts apart.
     """
-    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("item")).where(F.size("item") >= LEAST_WORDS)
-    starts = items.select("item_id", "item", F.explode(_places(F.col("item"))).alias("item_place"))
+    least = F.lit(0)
+    for words in sorted(MASKS):
+        least = F.when(F.size("item") >= words, words).otherwise(least)
+    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("item")).withColumn("least", least)
+    present = {row.least for row in items.select("least").distinct().collect()}
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("key"), word_hashes(F.col(text)).alias("words"))
+    found = [_find(texts, items.where(F.col("least") == n), MASKS[n]) for n in MASKS if n in present or n == max(MASKS)]
+    return reduce(DataFrame.unionAll, found).groupBy("doc_id", "key", "item_id").agg(F.max("agreement").alias("agreement"))
+
+
+def _find(texts: DataFrame, items: DataFrame, masks: tuple[str, ...]) -> DataFrame:
+    """The agreement of each place of ``texts(doc_id, key, words)`` that holds an item, found by these masks."""
+    shortest = min(map(len, masks))
+    starts = items.select("item_id", "item", F.explode(_places(F.col("item"), shortest)).alias("item_place"))
     seeds = starts.select(
         "item_id",
         "item",
         "item_place",
-        F.explode(_seeds(F.col("item"), F.col("item_place"))).alias("hash"),
+        F.explode(_seeds(F.col("item"), F.col("item_place"), masks)).alias("hash"),
     ).where(F.col("hash").isNotNull())
-    pair_bits = bit_array(starts.select(_pair(F.col("item"), F.col("item_place")).alias("hash")))
+    start_bits = bit_array(starts.select(_start(F.col("item"), F.col("item_place"), masks).alias("hash")))
     seed_bits = bit_array(seeds.select("hash"))
 
     words = F.col("words")
-    likely = F.filter(_places(words), lambda n: in_bits(pair_bits, _pair(words, n)))
+    likely = F.filter(_places(words, shortest), lambda n: in_bits(start_bits, _start(words, n, masks)))
     hashed = F.flatten(
-        F.transform(likely, lambda n: F.transform(_seeds(words, n), lambda h: F.struct(n.alias("place"), h.alias("hash"))))
+        F.transform(likely, lambda n: F.transform(_seeds(words, n, masks), lambda h: F.struct(n.alias("place"), h.alias("hash"))))
     )
     spots = F.filter(hashed, lambda s: in_bits(seed_bits, s["hash"]))
 
@@ -81,15 +101,14 @@ def find_contamination(
         return F.slice(words, F.greatest(n - STRETCH, F.lit(0)) + 1, F.lit(2 * STRETCH))
 
     hits = (
-        docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("key"), word_hashes(F.col(text)).alias("words"))
-        .select("doc_id", "key", F.explode(F.transform(spots, lambda s: F.struct(s["hash"].alias("hash"), s["place"].alias("place"), around(s["place"]).alias("words")))).alias("spot"))
+        texts.select("doc_id", "key", F.explode(F.transform(spots, lambda s: F.struct(s["hash"].alias("hash"), s["place"].alias("place"), around(s["place"]).alias("words")))).alias("spot"))
         .select("doc_id", "key", "spot.*")
     )
 
     # The document's word beside the item's word n lies at n - item_place + min(place, STRETCH) of the slice.
     shift = F.least("place", F.lit(STRETCH)) - F.col("item_place")
     size = F.least(F.size("item"), F.lit(STRETCH))
-    first = F.greatest(F.col("item_place") + SHORTEST - size, F.lit(0))
+    first = F.greatest(F.col("item_place") + shortest - size, F.lit(0))
     last = F.least("item_place", F.size("item") - size)
 
     def share(start: Column) -> Column:
@@ -100,8 +119,7 @@ def find_contamination(
         hits.join(seeds, "hash")
         .withColumn("agreement", F.array_max(F.transform(F.sequence(first, last), share)))
         .where(F.col("agreement") >= AGREEMENT)
-        .groupBy("doc_id", "key", "item_id")
-        .agg(F.max("agreement").alias("agreement"))
+        .select("doc_id", "key", "item_id", "agreement")
     )
 
 

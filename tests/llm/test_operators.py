@@ -158,7 +158,7 @@ def test_contamination_survives_a_replaced_word(spark):
 
 def test_masks_fit_between_all_allowed_replacements(spark):
     # Every set of replaced words that leaves a stretch in agreement, in a text of its own.
-    rows, sizes = [], (9, 10, 14, 15)
+    rows, sizes = [], (1, 2, 3, 4, 5, 6, 8, 9, 10, 14, 15)
     for size in sizes:
         words = prose(size, size).split()
         most = max(n for n in range(size) if (size - n) / size >= contamination.AGREEMENT)
