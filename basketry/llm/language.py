@@ -3,8 +3,8 @@
 Features are hashed runs of one to three lower-cased characters, weighted by term
 frequency and inverse document frequency. The document frequencies cover every
 training document; the regression itself is fitted on at most ``per_language``
-documents of each language (follow-the-regularised-leader, L1 and L2 penalties), and a
-fifth of those only sets the temperature that turns its scores into probabilities.
+documents of each language (follow-the-regularised-leader, L1 and L2 penalties), and every
+fifth of each language only sets the temperature that turns its scores into probabilities.
 
 A text that is null or has no letter is ``und`` with score 0. If there is nothing to
 learn from, every text is ``und``. Extra columns pass through.
@@ -13,6 +13,7 @@ learn from, every text is ``und``. Extra columns pass through.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -97,12 +98,13 @@ def train(docs: DataFrame, per_language: int = PER_LANGUAGE) -> Model:
     if not languages:
         return Model([], np.zeros(1 << BITS, np.int32), np.zeros((1, 1), np.float32), 1.0)
     rarity = np.log((1 + texts) / (1 + frequency)) + 1
-    examples = []
+    fitted, checked, seen = [], [], Counter()
     for row in rows:
         indices, counts = unpack(row.features)
-        examples.append((indices, counts / counts.sum() * rarity[indices] * 10, languages.index(row.lang)))
-    fitted = [e for n, e in enumerate(examples) if n % 5] or examples
-    checked = examples[::5]
+        seen[row.lang] += 1
+        part = fitted if seen[row.lang] % 5 else checked
+        part.append((indices, counts / counts.sum() * rarity[indices] * 10, languages.index(row.lang)))
+    checked = checked or fitted
     learner = FollowTheLeader(1 << BITS, len(languages), rate=1.0, l1=0.05, l2=0.1)
     for _ in range(2):
         for example in fitted:

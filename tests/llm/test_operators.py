@@ -236,3 +236,16 @@ def test_rare_insults_are_learnt_among_many_other_words(spark):
     caught = [row.score >= toxicity.CUT_OFF for row in judged if row.target]
     alarms = [row.score >= toxicity.CUT_OFF for row in judged if not row.target]
     assert np.mean(caught) >= 0.9 and np.mean(alarms) <= 0.05
+
+
+@pytest.mark.parametrize("count", [5, 10])
+def test_every_language_is_learnt(spark, count):
+    # Made-up languages, each with letters of its own.
+    draw = random.Random(8)
+    rows = []
+    for n in range(40 * count):
+        letters = [chr(0x0431 + 3 * (n % count) + k) for k in range(3)]
+        rows.append((n, " ".join("".join(draw.choices(letters, k=4)) for _ in range(20)), f"l{n % count}"))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    told = language.identify(docs, language.train(docs)).collect()
+    assert all(row.lang_pred == row.lang for row in told)
