@@ -29,7 +29,7 @@ from basketry.sources.storage import Stager
 
 SCALE = 4096
 MOST = 1 << 27
-SUBTREE = 4096  # leaves of a trie that are walked level by level
+SUBTREE = 4096  # leaves at most that are walked level by level, all at once
 
 
 def scaled(vectors: pa.Array, width: int) -> np.ndarray:
@@ -55,12 +55,7 @@ def nearest_entries(leaves: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray
     least = np.zeros(len(leaves), dtype=np.int64)
     width = leaves.shape[1]
 
-    def walk(low: int, high: int, depth: int, distance: np.ndarray) -> None:
-        if high - low > SUBTREE and depth < width:
-            branches = np.flatnonzero(np.diff(leaves[low:high, depth])) + 1 + low
-            for start, end in zip([low, *branches], [*branches, high]):
-                walk(start, end, depth + 1, distance + (leaves[start, depth] - entries[:, depth]) ** 2)
-            return
+    def expand(low: int, high: int, depth: int, distance: np.ndarray) -> None:
         rows = leaves[low:high]
         opens = np.arange(high - low) == 0
         node, distances = np.zeros(high - low, dtype=np.int64), distance[None, :]
@@ -72,6 +67,18 @@ def nearest_entries(leaves: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray
         nearest[low:high] = distances.argmin(axis=1)[node]
         least[low:high] = distances.min(axis=1)[node]
 
+    def walk(low: int, high: int, depth: int, distance: np.ndarray) -> None:
+        # Neighbouring small branches are expanded together, a large one is walked by itself.
+        ends = np.append(np.flatnonzero(np.diff(leaves[low:high, depth])) + 1 + low, high) if depth < width else np.array([high])
+        while low < high:
+            fitting = int(np.searchsorted(ends, low + SUBTREE, side="right"))
+            if fitting and ends[fitting - 1] > low:
+                expand(low, ends[fitting - 1], depth, distance)
+                low = ends[fitting - 1]
+            else:
+                walk(low, ends[fitting], depth + 1, distance + (leaves[low, depth] - entries[:, depth]) ** 2)
+                low = ends[fitting]
+
     if len(leaves):
         walk(0, len(leaves), 0, np.zeros(len(entries), dtype=np.int64))
     return nearest, least
