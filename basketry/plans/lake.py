@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -121,6 +121,29 @@ def read_promotions(spark: SparkSession, path: str, file_format: str = "parquet"
     return read_stored(spark, path, PROMOTION_SCHEMA, file_format)
 
 
+# Every table of the lake by its LakePaths name: how it is read, and its partition columns.
+TABLES = {
+    "raw_products": (read_raw_products, ["ingestion_date"]),
+    "raw_sales": (read_raw_sales, ["ingestion_date"]),
+    "clean_products": (read_clean_products, []),
+    "clean_sales": (read_clean_sales, CALENDAR),
+    "cross_sell_rules": (read_cross_sell, []),
+    "low_sales_products": (read_low_sales, []),
+    "promotion_candidates": (read_promotions, []),
+}
+
+# The names that reports on the whole lake give its tables.
+REPORT_NAMES = {
+    "raw_products": "bronze/products",
+    "raw_sales": "bronze/sales",
+    "clean_products": "silver/products",
+    "clean_sales": "silver/sales",
+    "cross_sell_rules": "gold/cross_sell_rules",
+    "low_sales_products": "gold/low_sales_products",
+    "promotion_candidates": "gold/promotion_candidates",
+}
+
+
 # Writers.
 
 
@@ -217,6 +240,11 @@ def refresh_all(
     write_clean_products(read_raw_products(spark, paths.raw_products, file_format), paths.clean_products, file_format)
     write_clean_sales(read_raw_sales(spark, paths.raw_sales, file_format), paths.clean_sales, file_format)
     clean = read_clean_sales(spark, paths.clean_sales, file_format)
+    return refresh_analytic(spark, clean, paths, file_format)
+
+
+def refresh_analytic(spark: SparkSession, clean: DataFrame, paths: LakePaths, file_format: str = "parquet") -> DataFrame:
+    """Rebuild the three analytic tables from the clean ones and return the promotion candidates."""
     write_cross_sell_rules(clean, paths.cross_sell_rules, file_format)
     write_low_sales(clean, paths.low_sales_products, file_format)
     write_promotion_candidates(
@@ -229,6 +257,23 @@ def refresh_all(
     return read_promotions(spark, paths.promotion_candidates, file_format)
 
 
+def same_days(lines: DataFrame) -> Column:
+    """Partition filter for all clean sales lines dated on a day that ``lines`` have, unknown days included.
+
+    There is at most one condition for each calendar day, so the list stays short.
+    """
+    same = F.lit(False)
+    months: dict[tuple, list[int]] = {}
+    for row in lines.select(*CALENDAR).distinct().collect():
+        months.setdefault((row.year, row.month), []).append(row.day)
+    for (year, month), days in months.items():
+        if year is None:
+            same = same | F.col("year").isNull()
+        else:
+            same = same | ((F.col("year") == year) & (F.col("month") == month) & F.col("day").isin(days))
+    return same
+
+
 def refresh_partitions(
     spark: SparkSession, raw_sales: DataFrame, batch: str, path: str, file_format: str = "parquet"
 ) -> DataFrame:
@@ -241,15 +286,7 @@ def refresh_partitions(
     Returns the rebuilt lines.
     """
     arrived = sales.clean_sales(raw_sales.where(F.col("ingestion_date") == F.lit(batch)))
-    touched = F.lit(False)
-    months: dict[tuple, list[int]] = {}
-    for row in arrived.select(*CALENDAR).distinct().collect():
-        months.setdefault((row.year, row.month), []).append(row.day)
-    for (year, month), days in months.items():
-        if year is None:
-            touched = touched | F.col("year").isNull()
-        else:
-            touched = touched | ((F.col("year") == year) & (F.col("month") == month) & F.col("day").isin(days))
+    touched = same_days(arrived)
     stored = read_clean_sales(spark, path, file_format).where(touched)
     others = stored.where(~F.col("ingestion_date").eqNullSafe(F.lit(batch)))
     rebuilt = Stager(spark, "refresh")(others.unionByName(arrived.select(*others.columns)), "lines")

@@ -8,9 +8,11 @@ Command line::
 
     python -m basketry.plans.refresh --feeds FOLDER --lake FOLDER [--format parquet]
     python -m basketry.plans.refresh --products CSV_FOLDER --sales CSV_FOLDER --lake FOLDER
+    python -m basketry.plans.refresh --feeds FOLDER --lake FOLDER --new-files
 
 The first form reads the feed tables of a folder; the second reads landing
-folders of CSV files.
+folders of CSV files. With ``--new-files`` the lake takes in only files it has not
+loaded yet (see :mod:`basketry.plans.incremental`); such a lake is built and kept that way.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import types as T
 
 from basketry.operators import quality
 from basketry.operators.sales import clean_sales, raw_sales
-from basketry.plans import lake
+from basketry.plans import incremental, lake
 from basketry.plans.common import SQL_BATCH_DATE, SQL_CLEAN, feeds, raw_products
 from basketry.sources.feeds import PRODUCT_FEED_SCHEMA, RAW_SALES_SCHEMA, SALES_FEED_SCHEMA, read_csv_feed
 from basketry.sources.storage import read_stored, workspace_for, write_table
@@ -193,11 +195,18 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--sales", help="landing folder of sales CSV files")
     parser.add_argument("--lake", required=True, help="root folder of the seven tables")
     parser.add_argument("--format", default="parquet", help="storage format of the tables")
+    parser.add_argument("--new-files", action="store_true", help="take in only files not loaded before (Parquet only)")
     args = parser.parse_args(argv)
+    if args.new_files and args.format != "parquet":
+        parser.error("--new-files keeps Parquet tables")
     if not args.feeds and not (args.products and args.sales):
         parser.error("give --feeds, or both --products and --sales")
     spark = SparkSession.builder.appName("basketry-full-refresh").getOrCreate()
     products, sales_lines = _feeds_from_args(spark, args)
+    if args.new_files:
+        runs = incremental.refresh_new_files(spark, products, sales_lines, lake.LakePaths(args.lake))
+        print(f"runs: {', '.join(runs) or 'nothing new'}")
+        return
     promotions = lake.refresh_all(spark, products, sales_lines, lake.LakePaths(args.lake), args.format)
     print(f"promotion candidates: {promotions.count()}")
 

@@ -57,6 +57,13 @@ PRODUCT_FEED_TABLE = "product_snapshots"
 SALES_FEED_TABLE = "order_lines"
 LOAD_LOG_TABLE = "load_log"
 
+# CSV text that keeps every value: quotes are doubled, quoted values may hold line breaks and
+# outer spaces, and only an unquoted empty value is null.
+EXACT_CSV = {"quote": '"', "escape": '"', "multiLine": True, "lineSep": "\n", "encoding": "UTF-8"}
+EXACT_CSV |= {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+EXACT_CSV_READ = EXACT_CSV | {"nullValue": "\0", "emptyValue": ""}
+EXACT_CSV_WRITE = EXACT_CSV | {"nullValue": None, "emptyValue": '""'}
+
 
 def with_source(schema: T.StructType) -> T.StructType:
     """Feed schema plus the ``source_file`` column."""

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -74,6 +75,18 @@ def read_stored(
     return df.select(*[f.name for f in schema.fields])
 
 
+def read_if_stored(
+    spark: SparkSession, path: str, schema: T.StructType, file_format: str = "parquet"
+) -> DataFrame | None:
+    """The stored table, or None if nothing was ever written to its path."""
+    try:
+        return read_stored(spark, path, schema, file_format)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class Stager:
     """Cuts the lineage of intermediate results by writing them as Parquet
     tables under one fresh folder of the shared checkpoint folder.
