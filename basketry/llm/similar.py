@@ -14,7 +14,9 @@ both prefixes and sizes, and is never less than the smaller ``k`` of the two.
 No group is ever paired up in full. Texts with equal sets are one class. Classes that share
 many prefix shingles with the first classes of a bucket are verified against those alone, a
 number of pairs in line with the entries, and merged. The join then pairs only classes that
-are still in different groups, and everything it finds is verified on the whole sets.
+are still in different groups, and everything it finds is verified on the whole sets. Copies that
+have drifted too far apart to link would all meet there; a parity sketch of each set, which never
+overstates how many shingles two sets differ in, turns them away inside the join.
 
 A text without words has no shingles and stands alone; one with fewer words than a shingle
 has its whole sequence as its only one. Rows of one id with different texts are members of
@@ -24,6 +26,9 @@ group. Rows without an id take part, but name a group only if it has no other id
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +42,7 @@ from basketry.sources.storage import Stager
 COUNTERS = 1 << 20
 MOST_MATCHES = 8
 VERIFY_COST = 20  # of verifying a candidate, in prefix entries read
+SKETCH_WORDS = 16  # of 64 bits
 PIVOT_SEEDS = (0, 0x5DEECE66D1234567, 0x2545F4914F6CDD1D, 0x1B873593CC9E2D51)
 
 
@@ -54,6 +60,17 @@ def _set_id(found: np.ndarray) -> int:
     return int((mix(found + np.uint64(len(found))).sum(dtype=np.uint64)).astype(np.int64)) if len(found) else 0
 
 
+def parity_sketch(found: np.ndarray) -> np.ndarray:
+    """One bit for each part of the hash range: whether the set has an odd number of shingles there.
+
+    Each shingle that only one of two sets holds flips one bit, so they differ in at least as many
+    shingles as their sketches do in bits.
+    """
+    spots = (found >> np.uint64(32)) % np.uint64(64 * SKETCH_WORDS)
+    odd = np.bincount(spots.astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
     """Roughly how many texts hold a shingle, by its last bits, over all texts."""
 
@@ -69,10 +86,10 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
         return np.zeros(COUNTERS, dtype=np.int32)
     capped = np.iinfo(np.int32).max // 2  # keeps sums within 32 bits; only the order of counts matters
 
-    def add(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    def total(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return np.minimum(a, capped) + np.minimum(b, capped)
 
-    return parts.map(lambda row: np.frombuffer(row.totals, dtype=np.int32)).treeReduce(add)
+    return parts.map(lambda row: np.frombuffer(row.totals, dtype=np.int32)).treeReduce(total)
 
 
 def adaptive_prefix(found: np.ndarray, counts: np.ndarray, typical: float, percent: int) -> np.ndarray:
@@ -88,27 +105,29 @@ def adaptive_prefix(found: np.ndarray, counts: np.ndarray, typical: float, perce
 
 
 def profile(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``(doc_id, set_id, n_shingles, prefix)`` for each row ``(doc_id, text)``."""
+    """``(doc_id, set_id, n_shingles, prefix, sketch)`` for each row ``(doc_id, text)``."""
     counts = shingle_counts(docs, size)
     shared = docs.sparkSession.sparkContext.broadcast((counts, float(counts.mean())))
 
     def describe(batches):
         for batch in batches:
-            rows: dict[str, list] = {"set_id": [], "n_shingles": [], "prefix": []}
+            rows: dict[str, list] = {"set_id": [], "n_shingles": [], "prefix": [], "sketch": []}
             for found in _sets(batch.column(1), size):
                 prefix = adaptive_prefix(found, *shared.value, percent) if len(found) else found
                 rows["set_id"].append(_set_id(found))
                 rows["n_shingles"].append(len(found))
                 rows["prefix"].append(prefix.view(np.int64))
+                rows["sketch"].append(parity_sketch(found))
             columns = [
                 batch.column(0),
                 pa.array(rows["set_id"], pa.int64()),
                 pa.array(rows["n_shingles"], pa.int64()),
                 pa.array(rows["prefix"], pa.list_(pa.int64())),
+                pa.array(rows["sketch"], pa.list_(pa.int64())),
             ]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", *rows])
 
-    schema = "doc_id bigint, set_id bigint, n_shingles bigint, prefix array<bigint>"
+    schema = "doc_id bigint, set_id bigint, n_shingles bigint, prefix array<bigint>, sketch array<bigint>"
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(describe, schema)
 
 
@@ -176,12 +195,16 @@ def _pivot_pairs(entries: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_pairs(entries: DataFrame, profiles: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _remaining_pairs(entries: DataFrame, profiles: DataFrame, groups: DataFrame, percent: int, stage: Stager) -> DataFrame:
     """Classes of different groups that share as many prefix shingles as both their prefixes call for."""
+    classes = profiles.where("n_shingles > 0").dropDuplicates(["set_id"])
     grouped = entries.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
     mixed = grouped.groupBy("shingle").agg(F.min("group").alias("main"), F.max("group").alias("other")).where("main != other")
-    rows = grouped.join(mixed.select("shingle", "main"), "shingle")
-    columns = ("set_id", "n", "place", "group")
+    rows = stage(grouped.join(mixed.select("shingle", "main"), "shingle"), "mixed")
+    # Fields of a struct are read only where the tests before them hold.
+    words = [F.coalesce(F.get("sketch", F.lit(n)), F.lit(0)).alias(f"w{n}") for n in range(SKETCH_WORDS)]
+    rows = rows.join(classes.select("set_id", F.struct(*words).alias("sketch")), "set_id")
+    columns = ("set_id", "n", "place", "group", "sketch")
     # A bucket's main group is only ever on one side, so its members never meet each other.
     side = rows.where(F.col("group") != F.col("main")).select("shingle", *[F.col(c).alias(f"a_{c}") for c in columns])
     rest = rows.select("shingle", "main", *[F.col(c).alias(f"b_{c}") for c in columns])
@@ -189,13 +212,14 @@ def _remaining_pairs(entries: DataFrame, profiles: DataFrame, groups: DataFrame,
     # Nothing before the first shingle that two similar classes share is shared, so enough must follow it in both.
     overlap = _least_overlap(percent)
     first = (F.col("a_n") - F.col("a_place") >= overlap) & (F.col("b_n") - F.col("b_place") >= overlap)
+    apart = reduce(add, [F.bit_count(F.col(f"a_sketch.w{n}").bitwiseXOR(F.col(f"b_sketch.w{n}"))) for n in range(SKETCH_WORDS)])
+    near = apart <= F.col("a_n") + F.col("b_n") - 2 * overlap
     met = (
         side.join(rest, "shingle")
-        .where((F.col("a_group") != F.col("b_group")) & once & first)
+        .where((F.col("a_group") != F.col("b_group")) & once & first & near)
         .select(F.least("a_set_id", "b_set_id").alias("a"), F.greatest("a_set_id", "b_set_id").alias("b"))
         .distinct()
     )
-    classes = profiles.where("n_shingles > 0").dropDuplicates(["set_id"])
     ends = [
         classes.select(F.col("set_id").alias(end), F.col("n_shingles").alias(f"{end}_n"), F.col("prefix").alias(f"{end}_prefix"))
         for end in ("a", "b")
@@ -221,7 +245,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     entries = stage(_shared_entries(profiles), "entries")
     first = _verified(_pivot_pairs(entries), docs, profiles, size, percent, stage)
     merged = stage(_groups(first), "merged")
-    more = _verified(_remaining_pairs(entries, profiles, merged, percent), docs, profiles, size, percent, stage)
+    more = _verified(_remaining_pairs(entries, profiles, merged, percent, stage), docs, profiles, size, percent, stage)
     groups = _groups(merged.select(F.col("set_id").alias("a"), F.col("group").alias("b")).unionByName(more))
     placed = profiles.select("doc_id", "set_id", "n_shingles").join(groups, "set_id", "left").withColumn(
         "group", F.coalesce("group", "set_id")
