@@ -1,10 +1,11 @@
 """Removal of passages that an earlier text, or an earlier part of the same text, holds.
 
-A passage is a run of two or more lines, or a single line of over ``LONG_LINE`` words
-(separated by white space). Every pair of neighbouring lines and every such long line is
-looked up in all texts by its MD5 digest, and its lines stay only at its first occurrence (by
-smallest document id, then position). The pairs of a longer run overlap, so it goes from its
-first line to its last. Of each different line at least the first occurrence stays.
+A passage is a run of lines with at least ``LEAST_WORDS`` words (separated by white space) in
+all; shorter repeats, such as closing braces or answers of one word, are ordinary text and stay.
+Every pair of neighbouring lines and every single line that is long enough is looked up in all
+texts by its MD5 digest, and counts as repeated but at its first occurrence (by smallest document
+id, then position). The pairs of a longer run overlap, so it goes from its first line to its last.
+Of each different line at least the first occurrence stays.
 
 Blank lines belong to the line before them; they and white space at the end of a line do not
 make passages differ. Null and empty texts stay as they are. Rows equal in id and text count
@@ -15,11 +16,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from basketry.llm.membership import let
 from basketry.sources.storage import Stager
 
-LONG_LINE = 50
+LEAST_WORDS = 40
 BLANKS = " \t\r\n"
 
 
@@ -28,21 +30,27 @@ def text_lines(text: Column) -> Column:
     return F.split(text, r"\n(?![ \t\r]*(?:\n|\z))")
 
 
-def line_passages(text: Column) -> Column:
-    """``(place, size, hash)`` of every pair of neighbouring lines and of every long line."""
+def line_passages(text: Column, least_words: int) -> Column:
+    """``(hash, lines)`` of every pair of neighbouring lines and of every long line.
 
-    def described(line: Column) -> Column:
-        # So many words need twice as many characters; shorter lines are not split.
-        is_long = (F.length(line) > 2 * LONG_LINE) & (F.size(F.split(line, r"\s+")) > LONG_LINE)
-        return F.struct(F.when(line != "", F.md5(line)).alias("hash"), is_long.alias("is_long"))
+    ``lines`` holds the place and the number of words of each line.
+    """
+
+    def described(line: Column, place: Column) -> Column:
+        words = F.regexp_count(line, F.lit(r"\S+"))
+        return F.struct(F.when(line != "", F.md5(line)).alias("hash"), F.struct(place.alias("place"), words.alias("words")).alias("line"))
 
     def passages(lines: Column) -> Column:
-        def passage(place: Column, size: int, digest: Column) -> Column:
-            return F.struct(place.alias("place"), F.lit(size).alias("size"), F.unhex(digest).alias("hash"))
+        def passage(digest: Column, *parts: Column) -> Column:
+            return F.struct(F.unhex(digest).alias("hash"), F.array(*[part["line"] for part in parts]).alias("lines"))
+
+        def pair(line: Column, n: Column) -> Column:
+            after = F.get(lines, n + 1)
+            return passage(F.md5(F.concat(line["hash"], after["hash"])), line, after)
 
-        pairs = F.transform(lines, lambda line, n: passage(n, 2, F.md5(F.concat(line["hash"], F.get(lines, n + 1)["hash"]))))
-        long = F.transform(lines, lambda line, n: passage(n, 1, F.when(line["is_long"], line["hash"])))
-        return F.filter(F.concat(pairs, long), lambda p: p["hash"].isNotNull())
+        long = F.filter(lines, lambda line: line["line"]["words"] >= least_words)
+        found = F.concat(F.transform(lines, pair), F.transform(long, lambda line: passage(line["hash"], line)))
+        return F.filter(found, lambda p: p["hash"].isNotNull())
 
     trimmed = F.transform(text_lines(text), lambda line: F.rtrim(line, F.lit(BLANKS)))
     return let(F.transform(trimmed, described), passages)
@@ -52,25 +60,34 @@ def count_lines(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
 
 
-def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
     """The documents without repeated passages, plus ``n_lines`` and ``n_removed``."""
     stage = Stager(docs.sparkSession, "lines")
     key = F.struct(F.xxhash64(doc_id, text).alias("a"), F.xxhash64(text, doc_id).alias("b"))
-    places = docs.select(F.col(doc_id).alias("id"), key.alias("key"), F.explode(line_passages(F.col(text))).alias("passage"))
-    places = stage(places.select("id", "key", "passage.*"), "places")
-    spot = F.struct("id", "key", "place")
+    found = F.explode(line_passages(F.col(text), least_words)).alias("passage")
+    places = stage(docs.select(F.col(doc_id).alias("id"), key.alias("key"), found).select("id", "key", "passage.*"), "places")
+    start = F.col("lines")[0]["place"]
+    spot = F.struct("id", "key", start.alias("place"))
     repeated = places.groupBy("hash").agg(F.count(F.lit(1)).alias("times"), F.min(spot).alias("first")).where(F.col("times") > 1)
 
     # A pair that overlaps its own first occurrence ("a, a, a") leaves that one whole.
-    overlaps = (F.col("size") == 2) & (F.col("key") == F.col("first.key")) & (F.col("place") == F.col("first.place") + 1)
-    start = F.col("place") + F.when(overlaps, 1).otherwise(0)
+    overlaps = (F.size("lines") == 2) & (F.col("key") == F.col("first.key")) & (start == F.col("first.place") + 1)
     # Stored first, so that the join reads plain shuffles on both sides and a passage behind many rows can be split.
-    removed = (
+    gone = (
         places.join(stage(repeated.drop("times"), "repeated"), "hash")
         .where(spot != F.col("first"))
-        .select("key", F.explode(F.sequence(start, F.col("place") + F.col("size") - 1)).alias("line"))
+        .select("key", F.inline(F.when(overlaps, F.slice("lines", 2, 1)).otherwise(F.col("lines"))))
+        .distinct()
+    )
+    # In a run of neighbouring lines, place and rank grow alike.
+    run = F.col("place") - F.row_number().over(Window.partitionBy("key").orderBy("place"))
+    removed = (
+        gone.withColumn("run", run)
+        .groupBy("key", "run")
+        .agg(F.sum("words").alias("words"), F.collect_list("place").alias("places"))
+        .where(F.col("words") >= least_words)
         .groupBy(F.col("key").alias("__key"))
-        .agg(F.collect_set("line").alias("__gone"))
+        .agg(F.flatten(F.collect_list("places")).alias("__gone"))
     )
     # The list grows with the texts, so it is never sent whole to every executor.
     joined = docs.withColumn("__key", key).join(stage(removed, "removed").hint("merge"), "__key", "left")

@@ -4,7 +4,7 @@ import hashlib
 import os
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, count, takewhile
 
 import numpy as np
 import pytest
@@ -121,7 +121,7 @@ def test_repeated_line_passages_stay_once(spark):
 
 def test_repeated_lines_match_brute_force(spark):
     draw = random.Random(5)
-    short = [prose(n, 4) for n in range(30)]
+    short = [prose(n, 14) for n in range(30)]
     long = [prose(n, 51) for n in range(30, 36)]
     texts = ["\n".join(draw.choice(short + long) for _ in range(draw.randint(1, 12))) for _ in range(60)]
     seen, want = {}, {}
@@ -134,13 +134,25 @@ def test_repeated_lines_match_brute_force(spark):
                 if first != (doc, n):
                     overlaps = len(passage) == 2 and first == (doc, n - 1)
                     gone.update(range(n + overlaps, n + len(passage)))
+        for n in sorted(gone):
+            if n - 1 not in gone:
+                run = list(takewhile(gone.__contains__, count(n)))
+                if sum(len(rows[k].split()) for k in run) < lines.LEAST_WORDS:
+                    gone.difference_update(run)
         want[doc] = (len(gone), "\n".join(row for n, row in enumerate(rows) if n not in gone))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     assert {r.doc_id: (r.n_removed, r.text) for r in lines.dedup_lines(docs).collect()} == want
 
 
+def test_short_repeats_stay(spark):
+    function = "def f{0}(rows):\n    for row in rows:\n        if row:\n            use(row, {0})\n        }}\n    }}\n}}"
+    texts = [f"Title {n}\nYes.\nNo.\nBody {n}" for n in range(4)] + [function.format(n) for n in range(4)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.doc_id: (r.n_removed, r.text) for r in lines.dedup_lines(docs).collect()} == {n: (0, t) for n, t in enumerate(texts)}
+
+
 def test_blank_lines_make_no_passage(spark):
-    one, two, three = prose(1, 5), prose(2, 5), prose(3, 5)
+    one, two, three = prose(1, 25), prose(2, 25), prose(3, 25)
     texts = [f"{one}\n\n\n{two}", f"{three}\n\n\n{one}\n\n", f"\n\n{one}\n{two}\n"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     found = {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in lines.dedup_lines(docs).collect()}
