@@ -78,8 +78,13 @@ def train(docs: DataFrame, per_language: int = PER_LANGUAGE) -> Model:
     docs = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("doc_id", "text", "lang")
     frequency, texts = document_frequencies(docs)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    # Only hashes low enough to be chosen are ranked, so a language with very many rows makes no large group.
+    rank = (F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5) * F.col("rows")
+    rows = docs.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
     chosen = (
         docs.select("doc_id", "lang")
+        .join(rows, "lang")
+        .where(rank <= 2 * per_language + 100)
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= per_language)
         .select("doc_id", "lang", "place")

@@ -23,6 +23,8 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.sources.storage import Stager
+
 MOST_BLOCKS = 1 << 16
 KEYS_PER_BLOCK = 4
 
@@ -106,6 +108,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, url: st
         .groupBy("host", "path")
         .agg(F.max(F.struct(length.alias("length"), F.concat("rule_host", "rule_path").alias("rule"), "rule_verdict")).alias("__found"))
     )
+    # Stored first, so that the join reads plain shuffles on both sides and an address behind many rows can be split.
+    judged = Stager(pages.sparkSession, "urls")(judged, "judged")
     return parsed.join(judged, ["host", "path"], "left").withColumns(
         {"rule": F.col("__found.rule"), "verdict": F.coalesce("__found.rule_verdict", F.lit(default))}
     ).drop("__found")

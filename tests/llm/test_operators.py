@@ -261,3 +261,39 @@ def test_every_language_is_learnt(spark, count):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
     told = language.identify(docs, language.train(docs)).collect()
     assert all(row.lang_pred == row.lang for row in told)
+
+
+def plain_verdict(url, rules):
+    """Host, path, rule and verdict of one URL, rule by rule."""
+    mark = (url or "").find("://")
+    rest = url[mark + 3 :] if mark >= 0 else ""
+    rest = rest.split("#")[0].split("?")[0]
+    host, slash, path = rest.partition("/")
+    host, path = host.lower(), slash + path
+    fitting = [(len(h + p), h + p, v) for h, p, v in rules if (host == h or host.endswith("." + h)) and path.startswith(p)]
+    return (host, path, *(max(fitting)[1:] if fitting else (None, urls.ALLOW)))
+
+
+def test_verdicts_match_brute_force(spark):
+    draw = random.Random(8)
+    parts = ["net", "org", "com", "example.net", "example.com", "a.example.com", "EXAMPLE.org", "notexample.com"]
+    paths = ["", "/", "/en/", "/de/x", "/fr/", "/en", "//", "/en/?q=/de/", "#/fr/", "?u=http://a.net/"]
+    found = [f"http://{draw.choice(['', 'www.', 'x.y.'])}{draw.choice(parts)}{draw.choice(paths)}" for _ in range(300)]
+    rules = [*urls.RULES, ("com", "/", "block"), ("a.example.com", "/de/x", "allow")]
+    pages = spark.createDataFrame(list(enumerate([*found, None, "", "://", "x://"])), "page_id int, url string")
+    got = urls.judge_urls(pages, spark.createDataFrame(rules, "rule_host string, rule_path string, rule_verdict string"))
+    for row in got.collect():
+        assert (row.host, row.path, row.rule, row.verdict) == plain_verdict(row.url, rules), row.url
+
+
+def test_quality_is_learnt(spark):
+    # Made-up texts: good ones are sentences, bad ones repeat a few words of spam.
+    draw = random.Random(4)
+    rows = []
+    for n in range(400):
+        good = n % 2
+        words = [draw.choice(WORDS[:200] if good else ["WIN!!!", "$$$", "free", *WORDS[:3]]) for _ in range(60)]
+        rows.append((n, " ".join(words), good))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, target int")
+    judged = quality.score_quality(docs.where("doc_id >= 300"), quality.train(docs.where("doc_id < 300"))).collect()
+    assert sum((row.score >= 0.7) == bool(row.target) for row in judged) >= 95
