@@ -132,6 +132,7 @@ def mine_itemsets(
     max_len: int | None = None,
     basket_key: str = "order_id",
     stage_baskets: bool = True,
+    min_counts: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Basket counts per segment and all frequent itemsets, as staged tables.
 
@@ -139,7 +140,8 @@ def mine_itemsets(
     min_count)`` and ``itemsets`` holds ``(*segment, items, freq)``. Every
     level is staged, as rule queries read the itemsets several times.
     ``stage_baskets=False`` skips staging the baskets when the caller already
-    reads them from a stored table.
+    reads them from a stored table. ``min_counts(*segment, min_count)`` states
+    the counts themselves instead of a support; segments that it lacks are left out.
     """
     if not segment:
         whole = basket_rows.withColumn(ALL_BASKETS, F.lit(0))
@@ -167,6 +169,8 @@ def mine_itemsets(
         .select(*segment, "baskets", need.alias("min_count")),
         "counts",
     )
+    if min_counts is not None:
+        counts = counts.drop("min_count").join(F.broadcast(min_counts), segment)
     n_segments = counts.count()
     singles = _join_small(per_item.where(F.col("item").isNotNull()), counts, segment, "inner", n_segments)
     singles = stage(singles.where(F.col("freq") >= F.col("min_count")).select(*segment, "item", "freq"), "level-1")

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import weekday
-from basketry.operators import mining, sales
-from basketry.plans.common import feeds
+from basketry.operators import mining, reach, sales
+from basketry.plans.common import clean_lines, feeds
 from basketry.plans.mining_reports import SQL_WEEKDAY, WEEKDAY, itemsets_sql, weekday_baskets
-from basketry.sources.storage import Stager
+from basketry.sources.storage import Stager, workspace_for
 
 
 def approx_frequent_products(spark: SparkSession, tables_dir: str, min_support: float = mining.MIN_SUPPORT) -> DataFrame:
@@ -62,6 +62,20 @@ def approx_cross_sell_rules_sampled(
     return mining.strong_rules(rules, min_lift, publish_confidence)
 
 
+def rolling_product_reach(spark: SparkSession, tables_dir: str, months: int = 3) -> DataFrame:
+    """How many customers each product reached in every run of ``months`` months, by estimate.
+
+    The summaries of the history are stored first and those of the newest batch added to them, as
+    a monthly run does; the estimates read the summaries alone.
+    """
+    path = workspace_for(spark, "reach").table("summaries")
+    clean = clean_lines(spark, tables_dir)
+    newest = clean.agg(F.max("ingestion_date")).first()[0] or ""
+    reach.store_reach(clean.where(F.col("ingestion_date") < newest), path)
+    reach.store_reach(clean.where(F.col("ingestion_date") == newest), path)
+    return reach.product_reach(spark, path, months)
+
+
 # Share of the wanted support at which the sample is searched.
 SAMPLE_SLACK = 0.6
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import catalog as cat
-from basketry.plans.common import SQL_CURRENT_CATALOG, SQL_RAW_PRODUCTS, raw_products
+from basketry.plans.common import SQL_CLEAN, SQL_CURRENT_CATALOG, SQL_RAW_PRODUCTS, clean_lines, raw_products
 
 
 def product_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,6 +45,11 @@ def catalog_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.snapshot_diff(raw_products(spark, tables_dir))
 
 
+def sales_with_catalog_at_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every clean line with its product's name, category and usage as they were on the day of sale."""
+    return cat.with_catalog_at_sale(clean_lines(spark, tables_dir), product_history(spark, tables_dir))
+
+
 PRODUCT_VERSIONS_SQL = f"""
 WITH {SQL_RAW_PRODUCTS}
 SELECT *, CAST(row_number() OVER (
@@ -115,6 +120,25 @@ SELECT product_id, ingestion_date AS valid_from,
 FROM starts
 """
 
+SALES_WITH_CATALOG_AT_SALE_SQL = f"""
+WITH {SQL_CLEAN},
+history AS ({PRODUCT_HISTORY_SQL}),
+numbered AS (SELECT *, row_number() OVER (ORDER BY order_id) AS line FROM clean),
+chosen AS (
+    SELECT n.line, arg_min(h, CASE WHEN h.valid_from <= CAST(n.order_date AS VARCHAR)
+                                   THEN {{'later': 0, 'days': -epoch(CAST(h.valid_from AS DATE))}}
+                                   ELSE {{'later': 1, 'days': epoch(CAST(h.valid_from AS DATE))}} END) AS h
+    FROM numbered n JOIN history h ON h.product_id = n.product_id
+    WHERE n.order_date IS NOT NULL GROUP BY n.line
+)
+SELECT order_id, n.product_id, n.category, quantity, price, order_date, customer_id, ingestion_date,
+       CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+       CAST(day(order_date) AS INTEGER) AS day,
+       c.h.product_name AS catalog_name, c.h.category AS catalog_category, c.h.usage_type AS catalog_usage,
+       c.h.valid_from AS valid_from
+FROM numbered n LEFT JOIN chosen c ON c.line = n.line
+"""
+
 CATALOG_SNAPSHOT_DIFF_SQL = f"""
 WITH {SQL_RAW_PRODUCTS},
 dated AS (SELECT * FROM raw_products WHERE ingestion_date <> ''),

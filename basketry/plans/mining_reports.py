@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import batch_date
-from basketry.operators import mining
-from basketry.operators import sales
-from basketry.plans.common import SQL_CLEAN, feeds
+from basketry.operators import mining, sales, sequences, significance
+from basketry.operators.itemset_upkeep import ItemsetState
+from basketry.plans.common import SQL_BATCH_DATE, SQL_CLEAN, feeds
+from basketry.sources.storage import workspace_for, write_table
 
 WEEKDAY = ["campaign_day"]
 MONTH = ["month"]
@@ -86,6 +89,46 @@ def association_rules_by_month(spark: SparkSession, tables_dir: str) -> DataFram
     return mining.mine_rules(basket_rows, MONTH)[2]
 
 
+def maintain_frequent_itemsets(spark: SparkSession, tables_dir: str, min_support: float = mining.MIN_SUPPORT) -> DataFrame:
+    """Each weekday's frequent itemsets after every sales batch, kept up from batch to batch.
+
+    Lines outside any batch folder come with the first batch.
+    """
+    work = workspace_for(spark, "itemset-upkeep")
+    feed = feeds(tables_dir).sales(spark)
+    found = feed.select(batch_date("source_file").alias("batch")).distinct().where("batch != ''")
+    batches = sorted(row.batch for row in found.collect())
+    if not batches:
+        return spark.createDataFrame([], "batch_date string, campaign_day int, items array<string>, freq bigint")
+    arrived = F.when(F.col("ingestion_date") == "", batches[0]).otherwise(F.col("ingestion_date"))
+    lines = sales.clean_lines(feed).select("order_id", "product_id", "order_date", arrived.alias("batch"))
+    write_table(lines, work.table("lines"), partition_by=["batch"])
+    stored = spark.read.schema(lines.schema).parquet(work.table("lines"))
+
+    state = ItemsetState(spark, work.table("state"), min_support=min_support)
+    for batch in batches:
+        baskets = mining.weekday_baskets(stored.where(F.col("batch") == batch))
+        state.take_in(batch, baskets.withColumnRenamed("campaign_day", "segment"))
+    after = [
+        state.itemsets(batch).select(F.lit(batch).alias("batch_date"), F.col("segment").alias("campaign_day"), "items", "freq")
+        for batch in batches
+    ]
+    return reduce(DataFrame.unionByName, after)
+
+
+def purchase_sequences(spark: SparkSession, tables_dir: str, min_support: float = sequences.MIN_SUPPORT) -> DataFrame:
+    """The sequences of purchases that at least ``min_support`` of all customers make."""
+    return sequences.purchase_sequences(_clean(spark, tables_dir), min_support)
+
+
+def significant_cross_sell_rules(
+    spark: SparkSession, tables_dir: str, max_false_share: float = significance.MAX_FALSE_SHARE
+) -> DataFrame:
+    """The weekday rules that chance does not explain, with at most ``max_false_share`` false ones among them."""
+    counts, itemsets, rules = weekday_rules(spark, tables_dir)
+    return significance.significant_rules(rules, itemsets, counts, WEEKDAY, max_false_share)
+
+
 # DuckDB statements stating the same results. Itemsets are listed by growing
 # each basket's subsets of frequent single items, then counted.
 
@@ -198,6 +241,15 @@ WITH RECURSIVE {itemsets_sql(SQL_WEEKDAY)}
 SELECT seg AS campaign_day, items, freq FROM fi
 """
 
+# Every batch date is a segment of its own that holds all lines up to it.
+MAINTAIN_FREQUENT_ITEMSETS_SQL = f"""
+WITH RECURSIVE {SQL_CLEAN.replace("clean AS", "lines AS", 1)},
+batches AS (SELECT DISTINCT {SQL_BATCH_DATE} AS batch_date FROM order_lines WHERE {SQL_BATCH_DATE} <> ''),
+clean AS (SELECT * FROM lines JOIN batches ON ingestion_date <= batch_date),
+{itemsets_sql(f"struct_pack(batch_date := batch_date, day := {SQL_WEEKDAY})", with_clean=False)}
+SELECT seg.batch_date AS batch_date, seg.day AS campaign_day, items, freq FROM fi
+"""
+
 ASSOCIATION_RULES_BY_WEEKDAY_SQL = f"""
 WITH RECURSIVE {rules_sql(SQL_WEEKDAY)}
 SELECT seg AS campaign_day, antecedent, consequent, confidence, lift, support FROM rules
