@@ -83,7 +83,7 @@ def train(docs: DataFrame, per_language: int = PER_LANGUAGE) -> Model:
     rows = docs.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
     chosen = (
         docs.select("doc_id", "lang")
-        .join(rows, "lang")
+        .join(F.broadcast(rows), "lang")  # one row for each language, as the model has
         .where(rank <= 2 * per_language + 100)
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= per_language)
