@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.functions.columns import line_revenue
 from basketry.sources.storage import Stager
 
 ACTION_CROSS_SELL = "CROSS_SELL"
@@ -217,3 +218,85 @@ def follow_up_purchases(lines: DataFrame, least_percent: int = 1) -> DataFrame:
         .withColumn("lift", F.col("confidence") / (F.col("next_buyers") / everyone))
         .select("first_product", "next_product", "customers", "support", "confidence", "lift")
     )
+
+
+def recommendation_hits(recommended: DataFrame, clean: DataFrame, orders: DataFrame) -> DataFrame:
+    """How often the products predicted for a basket are bought in a later order of its customer.
+
+    ``recommended`` are baskets with their ``prediction``, ``orders`` the totals of all orders.
+    An order is later if its first date is after the last date of the basket's order. Baskets
+    without a customer, a prediction or a later order are left out.
+
+    Whether any later order holds a product shows in the newest order of that customer that
+    does, so baskets meet one row per customer and product, never all orders of a customer.
+    """
+    stage = Stager(clean.sparkSession, "hits")
+    known = stage(orders.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id", "first_date", "last_date"), "orders")
+    held = clean.select("order_id", "product_id").where(F.col("product_id").isNotNull()).distinct()
+    newest = held.join(known, "order_id").groupBy("customer_id", "product_id").agg(F.max("first_date").alias("newest"))
+    last_order = known.groupBy("customer_id").agg(F.max("first_date").alias("last_order"))
+    followed = (
+        recommended.where(F.size("prediction") > 0)
+        .join(known, "order_id")
+        .join(last_order, "customer_id")
+        .where(F.col("last_order") > F.col("last_date"))
+    )
+    predicted = followed.select("campaign_day", "customer_id", "last_date", F.posexplode("prediction").alias("place", "product_id"))
+    return (
+        predicted.join(newest, ["customer_id", "product_id"], "left")
+        .groupBy("campaign_day")
+        .agg(
+            F.count_if(F.col("place") == 0).alias("baskets"),
+            F.count(F.lit(1)).alias("predictions"),
+            F.count_if(F.col("newest") > F.col("last_date")).alias("hits"),
+        )
+        .withColumn("hit_rate", F.col("hits") / F.col("predictions"))
+    )
+
+
+def discontinuation_impact(clean: DataFrame, low: DataFrame, catalog: DataFrame) -> DataFrame:
+    """What each slow seller of the catalog brings along: its orders, their other revenue, its regular buyers.
+
+    ``other_revenue`` is what the orders with the product earn with everything else. It is the
+    orders' revenue less the product's own, added up as exact decimals so that nothing remains
+    where there is nothing else. Lines without a price earn nothing. ``repeat_customers`` bought
+    the product on two days or more.
+    """
+    stage = Stager(clean.sparkSession, "discontinuation")
+    listed = stage(low.join(catalog.select("product_id"), "product_id", "left_semi"), "listed")
+    revenue = line_revenue().try_cast("decimal(28,8)")
+    nothing = F.lit(0).cast("decimal(38,8)")
+    # A slow seller has few lines, so all that follows is small next to the table.
+    own = stage(
+        clean.join(listed, "product_id", "left_semi").select("product_id", "order_id", "customer_id", "order_date", revenue.alias("revenue")),
+        "own",
+    )
+    per_order = own.groupBy("product_id", "order_id").agg(F.coalesce(F.sum("revenue"), nothing).alias("own"))
+    totals = (
+        clean.join(own.select("order_id").distinct(), "order_id", "left_semi")
+        .groupBy("order_id")
+        .agg(F.coalesce(F.sum(revenue), nothing).alias("total"))
+    )
+    orders = per_order.join(totals, "order_id").groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(F.col("total") - F.col("own")).cast("double").alias("other_revenue")
+    )
+    buyers = (
+        own.where(F.col("customer_id").isNotNull())
+        .groupBy("product_id", "customer_id")
+        .agg((F.min("order_date") < F.max("order_date")).alias("again"))
+        .groupBy("product_id")
+        .agg(F.count(F.lit(1)).alias("customers"), F.count_if("again").alias("repeat_customers"))
+    )
+    none = F.lit(0).cast("bigint")
+    return (
+        listed.join(orders, "product_id")
+        .join(buyers, "product_id", "left")
+        .select(
+            "product_id",
+            "quantity",
+            "orders",
+            "other_revenue",
+            F.coalesce("customers", none).alias("customers"),
+            F.coalesce("repeat_customers", none).alias("repeat_customers"),
+        )
+    )

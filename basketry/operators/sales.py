@@ -81,8 +81,8 @@ def low_sales_in_window(
 ) -> DataFrame:
     """Slow sellers counting only lines dated within ``[start, end]``.
 
-    The date filter sits under the aggregate, so on a table partitioned by
-    year, month and day it prunes partitions.
+    The date filter sits under the aggregate and reaches the scan, where it
+    skips files and row groups by their smallest and largest date.
     """
     window = clean.where(F.col("order_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
     return low_sales_products(window, threshold)

@@ -236,3 +236,65 @@ JOIN buyers bx ON bx.product_id = x
 JOIN buyers bought_next ON bought_next.product_id = y
 WHERE 100 * customers >= n
 """
+
+
+def basket_recommendation_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often a weekday's rules predict what a later order of the same customer holds."""
+    clean = clean_lines(spark, tables_dir)
+    return campaigns.recommendation_hits(basket_recommendations(spark, tables_dir), clean, sales_ops.order_totals(clean))
+
+
+BASKET_RECOMMENDATION_HITS_SQL = f"""
+WITH {SQL_CLEAN},
+orders AS (
+    SELECT order_id, min(customer_id) AS customer_id, min(order_date) AS first_date, max(order_date) AS last_date
+    FROM clean GROUP BY order_id
+),
+baskets AS (
+    SELECT r.campaign_day, r.order_id, r.prediction, o.customer_id, o.last_date
+    FROM ({BASKET_RECOMMENDATIONS_SQL}) r JOIN orders o ON o.order_id = r.order_id
+    WHERE len(r.prediction) > 0
+      AND EXISTS (SELECT 1 FROM orders n WHERE n.customer_id = o.customer_id AND n.first_date > o.last_date)
+),
+predicted AS (SELECT campaign_day, order_id, customer_id, last_date, unnest(prediction) AS product_id FROM baskets),
+judged AS (
+    SELECT p.*, EXISTS (
+        SELECT 1 FROM orders n JOIN clean c ON c.order_id = n.order_id
+        WHERE n.customer_id = p.customer_id AND n.first_date > p.last_date AND c.product_id = p.product_id) AS hit
+    FROM predicted p
+)
+SELECT campaign_day, count(DISTINCT order_id) AS baskets, count(*) AS predictions,
+       count(*) FILTER (hit) AS hits, count(*) FILTER (hit) / count(*) AS hit_rate
+FROM judged GROUP BY campaign_day
+"""
+
+
+def discontinuation_impact(spark: SparkSession, tables_dir: str, threshold: int = sales_ops.LOW_SALES_THRESHOLD) -> DataFrame:
+    """What each slow-selling catalog product brings along, to judge before it is discontinued."""
+    clean = clean_lines(spark, tables_dir)
+    low = sales_ops.low_sales_products(clean, threshold)
+    return campaigns.discontinuation_impact(clean, low, current_catalog(spark, tables_dir))
+
+
+DISCONTINUATION_IMPACT_SQL = f"""
+WITH {SQL_CLEAN}, {SQL_CURRENT_CATALOG},
+listed AS (
+    SELECT product_id, CAST(sum(quantity) AS BIGINT) AS quantity FROM clean
+    WHERE product_id IN (SELECT product_id FROM current_catalog)
+    GROUP BY product_id HAVING sum(quantity) < 200
+),
+held AS (SELECT DISTINCT product_id, order_id FROM clean WHERE product_id IN (SELECT product_id FROM listed)),
+others AS (
+    SELECT h.product_id, count(DISTINCT h.order_id) AS orders,
+           coalesce(sum(c.quantity * c.price) FILTER (c.product_id IS DISTINCT FROM h.product_id), 0.0) AS other_revenue
+    FROM held h JOIN clean c ON c.order_id = h.order_id GROUP BY h.product_id
+),
+buyers AS (
+    SELECT product_id, customer_id, count(DISTINCT order_date) AS days FROM clean
+    WHERE customer_id IS NOT NULL GROUP BY product_id, customer_id
+)
+SELECT l.product_id, l.quantity, o.orders, o.other_revenue,
+       (SELECT count(*) FROM buyers b WHERE b.product_id = l.product_id) AS customers,
+       (SELECT count(*) FROM buyers b WHERE b.product_id = l.product_id AND b.days > 1) AS repeat_customers
+FROM listed l JOIN others o ON o.product_id = l.product_id
+"""
