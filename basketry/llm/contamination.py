@@ -8,8 +8,8 @@ hit is then verified: item and text are aligned at the hit, and among the stretc
 ``AGREEMENT`` of its words. The masks are chosen so that at least one of them fits between the
 replaced words wherever those are, for every number of them that this test allows.
 
-Two constant bit arrays built from the benchmark keep nearly all other places out of the
-join; a full array only lets more places through. Words are lower-cased and separated by
+Two constant bit arrays, sized by the benchmark, keep nearly all other places out of the
+join; one that a very large benchmark fills only lets more places through. Words are lower-cased and separated by
 white space. Null or empty texts and items hold nothing. Short items have masks of their own,
 down to a single word, and cost a further pass over the texts only if there are any. Rows
 equal in id and text give the same findings once.
@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm.membership import bit_array, in_bits
+from basketry.llm.membership import bit_array, in_bits, words_for
 
 # Masks by the least number of words of the items they serve. All but the last begin with two ones.
 MASKS = {
@@ -31,6 +31,7 @@ MASKS = {
     2: ("11",),
     1: ("1",),
 }
+BROADCAST_SEEDS = 200_000  # more seeds of a benchmark are joined by a shuffle
 STRETCH = 15
 AGREEMENT = 0.8
 
@@ -70,7 +71,7 @@ def find_contamination(
     least = F.lit(0)
     for words in sorted(MASKS):
         least = F.when(F.size("item") >= words, words).otherwise(least)
-    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("item")).withColumn("least", least)
+    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("item")).distinct().withColumn("least", least)
     present = {row.least for row in items.select("least").distinct().collect()}
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("key"), word_hashes(F.col(text)).alias("words"))
     found = [_find(texts, items.where(F.col("least") == n), MASKS[n]) for n in MASKS if n in present or n == max(MASKS)]
@@ -80,22 +81,25 @@ def find_contamination(
 def _find(texts: DataFrame, items: DataFrame, masks: tuple[str, ...]) -> DataFrame:
     """The agreement of each place of ``texts(doc_id, key, words)`` that holds an item, found by these masks."""
     shortest = min(map(len, masks))
-    starts = items.select("item_id", "item", F.explode(_places(F.col("item"), shortest)).alias("item_place"))
+    items = items.select("item_id", "item", F.xxhash64("item_id", "item").alias("item_key"))
+    starts = items.select("item_key", "item", F.explode(_places(F.col("item"), shortest)).alias("item_place"))
+    # Seeds name their item; its words join the few hits later.
     seeds = starts.select(
-        "item_id",
-        "item",
+        "item_key",
         "item_place",
         F.explode(_seeds(F.col("item"), F.col("item_place"), masks)).alias("hash"),
     ).where(F.col("hash").isNotNull())
-    start_bits = bit_array(starts.select(_start(F.col("item"), F.col("item_place"), masks).alias("hash")))
-    seed_bits = bit_array(seeds.select("hash"))
+    count = items.agg(F.sum(F.size("item"))).first()[0] or 0
+    start_size, seed_size = words_for(count), words_for(count * len(masks))
+    start_bits = bit_array(starts.select(_start(F.col("item"), F.col("item_place"), masks).alias("hash")), start_size)
+    seed_bits = bit_array(seeds.select("hash"), seed_size)
 
     words = F.col("words")
-    likely = F.filter(_places(words, shortest), lambda n: in_bits(start_bits, _start(words, n, masks)))
+    likely = F.filter(_places(words, shortest), lambda n: in_bits(start_bits, _start(words, n, masks), start_size))
     hashed = F.flatten(
         F.transform(likely, lambda n: F.transform(_seeds(words, n, masks), lambda h: F.struct(n.alias("place"), h.alias("hash"))))
     )
-    spots = F.filter(hashed, lambda s: in_bits(seed_bits, s["hash"]))
+    spots = F.filter(hashed, lambda s: in_bits(seed_bits, s["hash"], seed_size))
 
     def around(n: Column) -> Column:
         return F.slice(words, F.greatest(n - STRETCH, F.lit(0)) + 1, F.lit(2 * STRETCH))
@@ -115,8 +119,11 @@ def _find(texts: DataFrame, items: DataFrame, masks: tuple[str, ...]) -> DataFra
         same = F.filter(F.sequence(start, start + size - 1), lambda n: (n + shift >= 0) & (F.get("item", n) == F.get("words", n + shift)))
         return F.size(same) / size
 
+    if count * len(masks) > BROADCAST_SEEDS:
+        seeds = seeds.hint("merge")
     return (
         hits.join(seeds, "hash")
+        .join(items, "item_key")
         .withColumn("agreement", F.array_max(F.transform(F.sequence(first, last), share)))
         .where(F.col("agreement") >= AGREEMENT)
         .select("doc_id", "key", "item_id", "agreement")

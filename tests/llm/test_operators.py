@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from basketry.llm import byte_pair, contamination, language, learning, lines, nearest, quality, similar, suffixes, toxicity, urls
+from basketry.llm import byte_pair, contamination, language, learning, lines, membership, nearest, quality, similar, suffixes, toxicity, urls
 
 WORDS = [f"w{chr(97 + n % 26)}{n}" for n in range(400)]
 
@@ -168,6 +168,44 @@ def test_contamination_survives_a_replaced_word(spark):
     assert [(r.doc_id, r.item_id) for r in contamination.find_contamination(docs, benchmark).collect()] == [(0, 5)]
 
 
+def test_contamination_matches_brute_force(spark):
+    """Passages cut out of random items, with words replaced, against every alignment of text and item."""
+    draw = random.Random(12)
+    items = [prose(1000 + n, draw.randrange(9, 45)).split() for n in range(40)]
+    texts = []
+    for n in range(150):
+        item = draw.choice(items)
+        first = draw.randrange(0, len(item) - 5)
+        passage = item[first : first + draw.randrange(5, 40)]
+        for _ in range(draw.randrange(0, 7)):
+            passage[draw.randrange(len(passage))] = draw.choice(WORDS)
+        texts.append(prose(2000 + n, draw.randrange(0, 30)).split() + passage + prose(3000 + n, draw.randrange(0, 30)).split())
+
+    def holds(text, item):
+        size = min(len(item), contamination.STRETCH)
+        for shift in range(-len(item), len(text)):
+            same = [0 <= n + shift < len(text) and text[n + shift] == word for n, word in enumerate(item)]
+            if any(sum(same[k : k + size]) / size >= contamination.AGREEMENT for k in range(len(item) - size + 1)):
+                return True
+        return False
+
+    want = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items) if holds(text, item)}
+    docs = spark.createDataFrame([(n, " ".join(t)) for n, t in enumerate(texts)], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(t)) for n, t in enumerate(items)], "item_id bigint, text string")
+    assert 20 < len(want) < 150
+    assert {(r.doc_id, r.item_id) for r in contamination.find_contamination(docs, benchmark).collect()} == want
+
+
+def test_arrays_keep_room_for_many_keys(spark):
+    size = membership.words_for(200_000)
+    keys = spark.range(200_000).select(F.xxhash64("id").alias("hash"))
+    others = spark.range(10**6, 10**6 + 20_000).select(F.xxhash64("id").alias("hash"))
+    bits = membership.bit_array(keys, size)
+    assert keys.where(~membership.in_bits(bits, F.col("hash"), size)).isEmpty()
+    assert others.where(membership.in_bits(bits, F.col("hash"), size)).count() < 2_000
+    assert membership.words_for(0) == membership.WORDS and membership.words_for(10**12) == membership.MOST_WORDS
+
+
 def test_masks_fit_between_all_allowed_replacements(spark):
     # Every set of replaced words that leaves a stretch in agreement, in a text of its own.
     rows, sizes = [], (1, 2, 3, 4, 5, 6, 8, 9, 10, 14, 15)
