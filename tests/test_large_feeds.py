@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from basketry.operators import quality
 from basketry.plans import lake
 from basketry.sources import storage
 from tests import shop
@@ -23,6 +24,16 @@ def plan(spark, capsys):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_validation_leaves_lines_where_they_are(spark, plan):
+    found = plan(quality.validate_sales(shop.sales_feed(spark), shop.product_feed(spark)))
+    assert "BroadcastHashJoin" in found and "Exchange hashpartitioning" not in found and "Sort " not in found
+
+
+def test_orphan_lines_are_found_where_they_are(spark, plan):
+    found = plan(quality.orphan_products(shop.sales_feed(spark), shop.product_feed(spark)))
+    assert "BroadcastHashJoin" in found and "SortMergeJoin" not in found
+
+
 def test_partitioned_writes_do_not_sort_rows(spark, scratch, monkeypatch):
     conf, seen = storage.OPEN_PARTITIONS_CONF, []
     before, save = spark.conf.get(conf), DataFrameWriter.save
