@@ -34,6 +34,13 @@ def test_orphan_lines_are_found_where_they_are(spark, plan):
     assert "BroadcastHashJoin" in found and "SortMergeJoin" not in found
 
 
+def test_repeated_products_take_one_shuffle(spark, plan):
+    found = plan(quality.duplicate_sales_lines(shop.sales_feed(spark)))
+    counted, lines = found.split("Window ", 1)
+    # Only lines of repeated products are multiplied to count their variants and files.
+    assert "Expand" in counted and "Expand" not in lines and lines.count("Exchange hashpartitioning(order_id") == 1
+
+
 def test_partitioned_writes_do_not_sort_rows(spark, scratch, monkeypatch):
     conf, seen = storage.OPEN_PARTITIONS_CONF, []
     before, save = spark.conf.get(conf), DataFrameWriter.save
