@@ -41,6 +41,11 @@ def test_repeated_products_take_one_shuffle(spark, plan):
     assert "Expand" in counted and "Expand" not in lines and lines.count("Exchange hashpartitioning(order_id") == 1
 
 
+def test_batch_profile_shuffles_lines_once(spark, plan):
+    found = plan(quality.sales_quality_by_batch(shop.sales_feed(spark), shop.product_feed(spark)))
+    assert found.count("Exchange hashpartitioning(order_id") == 1 and found.count("Exchange hashpartitioning") == 2
+
+
 def test_partitioned_writes_do_not_sort_rows(spark, scratch, monkeypatch):
     conf, seen = storage.OPEN_PARTITIONS_CONF, []
     before, save = spark.conf.get(conf), DataFrameWriter.save
