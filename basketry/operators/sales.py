@@ -20,7 +20,7 @@ from basketry.functions.columns import (
     revenue_sum,
     weekday,
 )
-from basketry.sources.storage import Stager
+from basketry.sources.storage import Stager, stored_lookup
 
 RAW_SALES_COLUMNS = [
     "order_id",
@@ -92,8 +92,8 @@ def enrich_sales(clean: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add current catalog name, usage type and category to clean lines.
 
     Lines of products not in the catalog (and NULL ids) are dropped. The
-    catalog has one row per product; the optimizer broadcasts it when small
-    and otherwise shuffles both sides on ``product_id``.
+    catalog has one row per product and is stored first, so no task reads all
+    lines of a frequent product (see :func:`~basketry.sources.storage.stored_lookup`).
     """
     dim = catalog.select(
         "product_id",
@@ -101,7 +101,7 @@ def enrich_sales(clean: DataFrame, catalog: DataFrame) -> DataFrame:
         "usage_type",
         F.col("category").alias("current_category"),
     )
-    return clean.join(dim, "product_id", "inner").select(
+    return clean.join(stored_lookup(dim, "enrich"), "product_id", "inner").select(
         *CLEAN_SALES_COLUMNS, "product_name", "usage_type", "current_category"
     )
 
