@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import batch_date
-from basketry.sources.storage import Stager
+from basketry.sources.storage import stored_lookup
 
 PRODUCT_COLUMNS = ["product_id", "product_name", "category", "usage_type"]
 CATALOG_COLUMNS = PRODUCT_COLUMNS + ["ingestion_date"]
@@ -128,12 +128,12 @@ def with_catalog_at_sale(clean: DataFrame, history: DataFrame) -> DataFrame:
 
     ``history`` is :func:`product_history`. A sale before a product's first version gets that one;
     lines without a date or a known product get NULLs. A product's few versions travel as one sorted
-    row, so each line meets one row instead of every version. They are stored first, so that the join
-    reads plain shuffles on both sides and a product on very many lines can be split.
+    row, so each line meets one row instead of every version. They are stored first, so that lines are
+    looked up where they lie, or a product on very many of them can be split.
     """
     version = F.struct("valid_from", "product_name", "category", "usage_type")
     versions = history.groupBy("product_id").agg(F.sort_array(F.collect_list(version)).alias("versions"))
-    versions = Stager(clean.sparkSession, "catalog-at-sale")(versions, "versions")
+    versions = stored_lookup(versions, "catalog-at-sale")
     known = F.filter("versions", lambda v: v["valid_from"] <= F.col("order_date").cast("string"))
     at_sale = F.when(F.col("order_date").isNotNull(), F.coalesce(F.try_element_at(known, F.lit(-1)), F.get("versions", F.lit(0))))
     return clean.join(versions, "product_id", "left").withColumn("at_sale", at_sale).select(

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from basketry.operators import quality, sales
+from basketry.operators import catalog, quality, sales
 from basketry.plans import lake
 from basketry.sources import storage
 from tests import shop
@@ -37,16 +37,22 @@ def test_orphan_lines_are_found_where_they_are(spark, plan):
 @pytest.mark.parametrize("most", [storage.LOOKUP_ROWS, 1])
 def test_enriched_lines_are_never_sorted(spark, plan, monkeypatch, most):
     monkeypatch.setattr(storage, "LOOKUP_ROWS", most)
-    catalog = spark.createDataFrame(
+    products = spark.createDataFrame(
         [("A", "Coffee", "Food", "daily"), ("B", "Bread", None, None)], "product_id string, product_name string, category string, usage_type string"
     )
-    enriched = sales.enrich_sales(sales.clean_lines(shop.sales_feed(spark)), catalog)
+    enriched = sales.enrich_sales(sales.clean_lines(shop.sales_feed(spark)), products)
     found = plan(enriched)
     assert ("BroadcastHashJoin" if most > 1 else "ShuffledHashJoin") in found and "SortMergeJoin" not in found
     clean = sales.clean_lines(shop.sales_feed(spark))
     assert enriched.count() == clean.where("product_id in ('A', 'B')").count() > 0
 
 
+def test_catalog_at_sale_comes_to_the_lines(spark, plan):
+    history = catalog.product_history(catalog.raw_products(shop.product_feed(spark)))
+    found = plan(catalog.with_catalog_at_sale(sales.clean_lines(shop.sales_feed(spark)), history))
+    assert "BroadcastHashJoin" in found and "Exchange hashpartitioning" not in found
+
+
 def test_repeated_products_take_one_shuffle(spark, plan):
     found = plan(quality.duplicate_sales_lines(shop.sales_feed(spark)))
     counted, lines = found.split("Window ", 1)
