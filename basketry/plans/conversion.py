@@ -29,8 +29,8 @@ def convert_lake(spark: SparkSession, source: lake.LakePaths, target: lake.LakeP
     found = []
     for name, (read, partition_by) in lake.TABLES.items():
         table = read(spark, getattr(source, name), from_format)
-        laid_out = table.hint("rebalance", *partition_by) if partition_by else table
-        write_table(laid_out, getattr(target, name), partition_by, file_format=to_format)
+        # Rows are copied as they are laid out: a task reads files of few partitions and writes about as many.
+        write_table(table, getattr(target, name), partition_by, file_format=to_format)
         copy = read(spark, getattr(target, name), to_format)
         stored = spark.read.format(to_format).load(getattr(target, name))
         types = {f.name: f.dataType for f in table.schema.fields if f.name not in partition_by}

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from basketry.operators import catalog, quality, sales
-from basketry.plans import lake
+from basketry.plans import conversion, lake
 from basketry.sources import storage
 from tests import shop
 
@@ -77,3 +77,12 @@ def test_partitioned_writes_do_not_sort_rows(spark, scratch, monkeypatch):
     lake.write_raw_sales(shop.sales_feed(spark), f"{scratch}/raw")
     assert seen == [storage.OPEN_PARTITIONS] and spark.conf.get(conf) == before
     assert lake.read_raw_sales(spark, f"{scratch}/raw").count() == shop.sales_feed(spark).count()
+
+
+def test_copies_keep_the_layout_without_a_shuffle(spark, scratch, monkeypatch, plan):
+    source, target = (lake.LakePaths(f"{scratch}/{name}") for name in ("source", "copy"))
+    lake.refresh_all(spark, shop.product_feed(spark), shop.sales_feed(spark), source)
+    plans, write = [], conversion.write_table
+    monkeypatch.setattr(conversion, "write_table", lambda df, *args, **kwargs: (plans.append(plan(df)), write(df, *args, **kwargs)))
+    conversion.convert_lake(spark, source, target, "parquet", "orc")
+    assert len(plans) == len(lake.TABLES) and not any("Exchange" in found for found in plans)
