@@ -2,10 +2,12 @@
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import DataStreamWriter
 
 from basketry.operators import catalog, quality, sales
 from basketry.plans import conversion, lake
 from basketry.sources import storage
+from basketry.streaming import sales_streams
 from tests import shop
 
 
@@ -86,3 +88,17 @@ def test_copies_keep_the_layout_without_a_shuffle(spark, scratch, monkeypatch, p
     monkeypatch.setattr(conversion, "write_table", lambda df, *args, **kwargs: (plans.append(plan(df)), write(df, *args, **kwargs)))
     conversion.convert_lake(spark, source, target, "parquet", "orc")
     assert len(plans) == len(lake.TABLES) and not any("Exchange" in found for found in plans)
+
+
+def test_streamed_raw_lines_are_not_sorted(spark, scratch, monkeypatch):
+    shop.sales_feed(spark).write.parquet(f"{scratch}/feed")
+    seen, start = [], DataStreamWriter.start
+
+    def noted(self, *args, **kwargs):
+        seen.append(int(spark.conf.get(storage.OPEN_PARTITIONS_CONF)))
+        return start(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataStreamWriter, "start", noted)
+    sales_streams.start_raw_sales(sales_streams.feed_stream(spark, f"{scratch}/feed"), f"{scratch}/raw", f"{scratch}/log").awaitTermination()
+    assert seen == [storage.OPEN_PARTITIONS]
+    assert lake.read_raw_sales(spark, f"{scratch}/raw").count() == shop.sales_feed(spark).count()
