@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamWriter
 
-from basketry.operators import catalog, quality, sales
-from basketry.plans import conversion, lake
+from basketry.operators import catalog, mining, quality, sales, sequences
+from basketry.plans import conversion, incremental, lake
 from basketry.sources import storage
-from basketry.streaming import sales_streams
+from basketry.streaming import closed_baskets, sales_streams
 from tests import shop
 
 
@@ -102,3 +102,9 @@ def test_streamed_raw_lines_are_not_sorted(spark, scratch, monkeypatch):
     sales_streams.start_raw_sales(sales_streams.feed_stream(spark, f"{scratch}/feed"), f"{scratch}/raw", f"{scratch}/log").awaitTermination()
     assert seen == [storage.OPEN_PARTITIONS]
     assert lake.read_raw_sales(spark, f"{scratch}/raw").count() == shop.sales_feed(spark).count()
+
+
+def test_equal_purchase_histories_are_counted_once(spark):
+    rows = [(f"C{n}", product, day) for n in range(6) for product, day in (("A", f"2025-01-{n + 1:02}"), ("B", f"2025-02-{n + 1:02}"))]
+    bought = spark.createDataFrame(rows, "customer_id string, item string, day string")
+    assert [(r.days, r.customers) for r in sequences._histories(bought).collect()] == [([["A"], ["B"]], 6)]
