@@ -67,11 +67,14 @@ def baskets(
     ``segments`` maps output column names to expressions over ``lines``; rows
     where any of them is NULL are left out. A basket whose items are all NULL
     gives an empty list and still counts as a basket.
+
+    Lines are shuffled as they are and gathered afterwards: gathering them before the shuffle as
+    well would sort all lines of a task, which spills on large tables and saves little.
     """
     keyed = lines.select(*[e.alias(n) for n, e in segments.items()], F.col(basket_col), F.col(item_col).alias("_item"))
     for name in segments:
         keyed = keyed.where(F.col(name).isNotNull())
-    return keyed.groupBy(*segments, basket_col).agg(F.sort_array(F.collect_set("_item")).alias("items"))
+    return keyed.repartition(*segments, basket_col).groupBy(*segments, basket_col).agg(F.sort_array(F.collect_set("_item")).alias("items"))
 
 
 def weekday_baskets(clean: DataFrame) -> DataFrame:
@@ -86,7 +89,8 @@ def month_baskets(clean: DataFrame) -> DataFrame:
 
 def order_baskets(clean: DataFrame) -> DataFrame:
     """Baskets per order over all clean lines, whatever their date."""
-    return clean.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("items"))
+    lines = clean.select("order_id", "product_id").repartition("order_id")
+    return lines.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("items"))
 
 
 def basket_counts(basket_rows: DataFrame, segment: list[str], min_support: float = MIN_SUPPORT) -> DataFrame:

@@ -175,12 +175,15 @@ def write_clean_products(raw_products: DataFrame, path: str, file_format: str =
 def calendar_layout(clean: DataFrame) -> DataFrame:
     """Arrange clean lines for a write partitioned by year, month and day.
 
-    The rebalance hint shuffles on the calendar columns, so each day lands in
+    The rebalance hint shuffles on the order date, so each day lands in
     few tasks and few files; adaptive execution then splits a day much larger
     than the advisory partition size across tasks and merges small ones. Unlike
-    range partitioning it needs no sampling pass over the input.
+    range partitioning it needs no sampling pass over the input. The date stands for its three
+    parts, which are added again after the shuffle.
     """
-    return clean.hint("rebalance", *CALENDAR)
+    lines = clean.drop(*CALENDAR).hint("rebalance", "order_date")
+    parts = {"year": F.year("order_date"), "month": F.month("order_date"), "day": F.dayofmonth("order_date")}
+    return lines.withColumns(parts).select(*clean.columns)
 
 
 def write_clean_sales(raw_sales: DataFrame, path: str, file_format: str = "parquet") -> None:

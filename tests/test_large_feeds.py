@@ -104,7 +104,20 @@ def test_streamed_raw_lines_are_not_sorted(spark, scratch, monkeypatch):
     assert lake.read_raw_sales(spark, f"{scratch}/raw").count() == shop.sales_feed(spark).count()
 
 
+def test_baskets_are_gathered_after_the_shuffle(spark, plan):
+    for gather in (mining.weekday_baskets, mining.order_baskets):
+        gathered, lines = plan(gather(sales.clean_lines(shop.sales_feed(spark)))).split("Exchange hashpartitioning", 1)
+        assert "collect_set" in gathered and "collect_set" not in lines and "Exchange" not in lines
+
+
 def test_equal_purchase_histories_are_counted_once(spark):
     rows = [(f"C{n}", product, day) for n in range(6) for product, day in (("A", f"2025-01-{n + 1:02}"), ("B", f"2025-02-{n + 1:02}"))]
     bought = spark.createDataFrame(rows, "customer_id string, item string, day string")
     assert [(r.days, r.customers) for r in sequences._histories(bought).collect()] == [([["A"], ["B"]], 6)]
+
+
+def test_calendar_parts_are_not_shuffled(spark, plan):
+    clean = sales.clean_lines(shop.sales_feed(spark))
+    arranged = lake.calendar_layout(clean)
+    assert "Exchange hashpartitioning(order_date" in plan(arranged)
+    assert arranged.columns == clean.columns and sorted(map(str, arranged.collect())) == sorted(map(str, clean.collect()))
