@@ -16,7 +16,8 @@ have not touched yet, and then copy it into place, as often as it takes; step 5
 tables alone. Each such partition appears whole or not at all, as Spark renames it into place.
 
 Merging takes the newest row of each product over the stored and the new rows, so a file of an
-old batch that arrives late never replaces a newer row. The first run builds the lake.
+old batch that arrives late never replaces a newer row. The first run builds the lake; as it has
+no stored days to keep, it writes its clean sales straight into place.
 """
 
 from __future__ import annotations
@@ -99,6 +100,10 @@ def _merge_products(spark: SparkSession, paths: lake.LakePaths, new: DataFrame,
 
 def _rebuild_days(spark: SparkSession, paths: lake.LakePaths, new: DataFrame, run_id: str) -> None:
     arrived = sales.clean_sales(new)
+    if read_if_stored(spark, f"{paths.root}/loads/log", LOAD_LOG_SCHEMA) is None:
+        # No run has ended yet, so all clean sales there may be are this run's own.
+        write_table(lake.calendar_layout(arrived), paths.clean_sales, lake.CALENDAR, dynamic_partitions=True)
+        return
 
     def rebuilt() -> DataFrame:
         stored = read_if_stored(spark, paths.clean_sales, lake.CLEAN_SALES_SCHEMA)

@@ -121,3 +121,10 @@ def test_calendar_parts_are_not_shuffled(spark, plan):
     arranged = lake.calendar_layout(clean)
     assert "Exchange hashpartitioning(order_date" in plan(arranged)
     assert arranged.columns == clean.columns and sorted(map(str, arranged.collect())) == sorted(map(str, clean.collect()))
+
+
+def test_first_run_writes_clean_sales_once(spark, scratch):
+    paths = lake.LakePaths(scratch)
+    incremental.refresh_new_files(spark, shop.product_feed(spark), shop.sales_feed(spark), paths)
+    assert storage.read_if_stored(spark, f"{scratch}/loads/sales", lake.CLEAN_SALES_SCHEMA) is None
+    assert lake.read_clean_sales(spark, paths.clean_sales).count() == sales.clean_lines(shop.sales_feed(spark)).count()
