@@ -61,14 +61,15 @@ def write_lookup_copy(clean: DataFrame, path: str, lines_per_file: int = LINES_P
 
 def file_ranges(stored: DataFrame) -> DataFrame:
     """Lines and id ranges of every file of a lookup copy; ``file`` is the path below the copy's folder."""
-    place = F.regexp_extract("_metadata.file_path", rf"({GRID[0]}=[^/]*/{GRID[1]}=[^/]*/[^/]*)$", 1)
-    return stored.groupBy(place.alias("file")).agg(
+    place = F.regexp_extract("path", rf"({GRID[0]}=[^/]*/{GRID[1]}=[^/]*/[^/]*)$", 1)
+    ranges = stored.groupBy(F.col("_metadata.file_path").alias("path")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.min("product_id").alias("first_product"),
         F.max("product_id").alias("last_product"),
         F.min("customer_id").alias("first_customer"),
         F.max("customer_id").alias("last_customer"),
     )
+    return ranges.select(place.alias("file"), *ranges.columns[1:])
 
 
 def sales_lookup_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
