@@ -31,7 +31,7 @@ PUBLISHED = "order_date date, order_id string, campaign_day int, items array<str
 def _merge(baskets: DataFrame) -> DataFrame:
     """One basket for each order and day, with the distinct products of all its parts."""
     items = F.sort_array(F.array_distinct(F.flatten(F.collect_set("items"))))
-    return baskets.groupBy("order_date", "order_id").agg(items.alias("items"))
+    return baskets.repartition("order_date", "order_id").groupBy("order_date", "order_id").agg(items.alias("items"))
 
 
 def _take_in(batch: DataFrame, batch_id: int, root: str, allowance: int) -> None:
@@ -53,7 +53,9 @@ def _take_in(batch: DataFrame, batch_id: int, root: str, allowance: int) -> None
 
     known = F.when(F.col("product_id").isNull(), F.array().cast("array<string>")).otherwise(F.array("product_id"))
     arrived = lines.where(~closed).select("order_date", "order_id", known.alias("items"))
-    merged = _merge(waiting.unionByName(arrived))
+    # Both writes below read the merged baskets, which are therefore stored once.
+    write_table(_merge(waiting.unionByName(arrived)), f"{after}/merged")
+    merged = spark.read.schema(BASKETS).parquet(f"{after}/merged")
     closes = F.coalesce(F.col("order_date") < F.date_sub(F.lit(newest).cast("date"), allowance), F.lit(False))
     write_table(merged.where(~closes), f"{after}/baskets")
     finished = merged.where(closes).select("order_date", "order_id", weekday().alias("campaign_day"), "items", own)

@@ -128,3 +128,11 @@ def test_first_run_writes_clean_sales_once(spark, scratch):
     incremental.refresh_new_files(spark, shop.product_feed(spark), shop.sales_feed(spark), paths)
     assert storage.read_if_stored(spark, f"{scratch}/loads/sales", lake.CLEAN_SALES_SCHEMA) is None
     assert lake.read_clean_sales(spark, paths.clean_sales).count() == sales.clean_lines(shop.sales_feed(spark)).count()
+
+
+def test_open_baskets_are_merged_once(spark, scratch, monkeypatch):
+    written, write = [], closed_baskets.write_table
+    monkeypatch.setattr(closed_baskets, "write_table", lambda df, path, *args, **kwargs: (written.append((path, df)), write(df, path, *args, **kwargs)))
+    closed_baskets._take_in(shop.sales_feed(spark), 0, scratch, closed_baskets.ALLOWANCE)
+    gathering = [path for path, df in written if "collect_set" in df._jdf.queryExecution().toString()]
+    assert gathering == [f"{scratch}/state/0/merged"]
