@@ -77,6 +77,25 @@ def baskets(
     return keyed.repartition(*segments, basket_col).groupBy(*segments, basket_col).agg(F.sort_array(F.collect_set("_item")).alias("items"))
 
 
+def baskets_as_of(lines: DataFrame, segments: dict[str, Column], dates: dict[str, str]) -> DataFrame:
+    """The baskets of :func:`baskets` as they stood at several batch dates, gathered in one pass.
+
+    ``dates`` maps names to batch dates. Each name's baskets hold the lines that had arrived by its
+    date (``ingestion_date``, compared as text) and carry the name in the column ``as_of``.
+    """
+    keyed = lines.select(*[e.alias(n) for n, e in segments.items()], "order_id", "product_id", "ingestion_date")
+    keyed = keyed.where(F.col("ingestion_date") <= max(dates.values()))
+    for name in segments:
+        keyed = keyed.where(F.col(name).isNotNull())
+    stood = []
+    for name, date in dates.items():
+        arrived = F.col("ingestion_date") <= date
+        items = F.sort_array(F.collect_set(F.when(arrived, F.col("product_id"))))
+        stood.append(F.struct(F.lit(name).alias("as_of"), F.max(arrived).alias("found"), items.alias("items")))
+    gathered = keyed.repartition(*segments, "order_id").groupBy(*segments, "order_id").agg(F.array(*stood).alias("stood"))
+    return gathered.select(*segments, "order_id", F.inline("stood")).where("found").drop("found")
+
+
 def weekday_baskets(clean: DataFrame) -> DataFrame:
     """Baskets per weekday (1 Sunday to 7 Saturday) and order over dated clean lines."""
     return baskets(clean, {"campaign_day": weekday("order_date")})
@@ -189,7 +208,7 @@ def mine_itemsets(
         # a broadcast join on the segment and intersect in place -- no explode,
         # no regrouping by basket.
         frequent = singles.groupBy(*segment).agg(F.collect_list("item").alias("frequent"))
-        reduced = basket_rows.join(F.broadcast(frequent), segment).select(
+        reduced = basket_rows.where(F.size("items") >= 2).join(F.broadcast(frequent), segment).select(
             *segment, F.sort_array(F.array_intersect("items", "frequent")).alias("items")
         )
     else:
@@ -197,12 +216,9 @@ def mine_itemsets(
             singles.select(*segment, "item"), [*segment, "item"], "left_semi"
         )
         reduced = kept.groupBy(*segment, basket_key).agg(F.sort_array(F.collect_list("item")).alias("items"))
-    weighted = (
-        reduced.where(F.size("items") >= 2)
-        .groupBy(*segment, "items")
-        .agg(F.count(F.lit(1)).alias("w"))
-    )
-    weighted = stage(weighted, "weighted-baskets")
+    # Short baskets are dropped once stored: a filter before that would reduce every basket twice.
+    weighted = reduced.groupBy(*segment, "items").agg(F.count(F.lit(1)).alias("w"))
+    weighted = stage(weighted, "weighted-baskets").where(F.size("items") >= 2)
 
     # Level-1 rows: each item of a reduced basket with the larger items after it.
     first = weighted.select(*segment, F.posexplode("items").alias("pos", "item"), "items", "w")
@@ -257,7 +273,8 @@ def count_itemsets(basket_rows: DataFrame, itemsets: DataFrame, segment: list[st
     """
     singles = itemsets.select(*segment, F.explode("items").alias("item")).distinct()
     wanted = singles.groupBy(*segment).agg(F.collect_list("item").alias("wanted"))
-    reduced = basket_rows.join(wanted, segment).select(*segment, F.array_intersect("items", "wanted").alias("basket"))
+    filled = basket_rows.where(F.size("items") > 0)
+    reduced = filled.join(wanted, segment).select(*segment, F.array_intersect("items", "wanted").alias("basket"))
     weighted = reduced.groupBy(*segment, "basket").agg(F.count(F.lit(1)).alias("w"))
     sets = itemsets.select(*segment, "items", F.element_at("items", -1).alias("item"))
     met = weighted.select(*segment, "basket", "w", F.explode("basket").alias("item")).join(sets, [*segment, "item"])

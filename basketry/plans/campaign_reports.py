@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.functions.columns import weekday
 from basketry.operators import campaigns, graph, mining
 from basketry.operators import sales as sales_ops
 from basketry.plans.common import SQL_CLEAN, SQL_CURRENT_CATALOG, clean_lines, current_catalog
@@ -69,9 +70,15 @@ def cross_sell_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cross_sell_rule_changes(
     spark: SparkSession, tables_dir: str, before: str = "2026-03-01", after: str = "2026-06-01"
 ) -> DataFrame:
-    """Strong weekday rules that appear or disappear between two batch dates."""
-    old = mining.strong_rules(weekday_rules(spark, tables_dir, up_to_batch=before)[2])
-    new = mining.strong_rules(weekday_rules(spark, tables_dir, up_to_batch=after)[2])
+    """Strong weekday rules that appear or disappear between two batch dates.
+
+    Both dates' baskets are gathered and mined together.
+    """
+    dates = {"before": before, "after": after}
+    basket_rows = mining.baskets_as_of(clean_lines(spark, tables_dir), {"campaign_day": weekday("order_date")}, dates)
+    rules = mining.mine_rules(basket_rows, ["as_of", "campaign_day"])[2]
+    strong = Stager(spark, "rule-changes")(mining.strong_rules(rules), "strong")
+    old, new = (strong.where(F.col("as_of") == name).drop("as_of") for name in dates)
     key = ["campaign_day", "antecedent", "consequent"]
     metrics = ["confidence", "lift", "support"]
     added = new.join(old.select(*key), key, "left_anti").select(*key, F.lit("added").alias("change"), *metrics)

@@ -2,8 +2,10 @@
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from basketry.functions.columns import weekday
 from basketry.operators import catalog, mining, quality, sales, sequences
 from basketry.plans import conversion, incremental, lake
 from basketry.sources import storage
@@ -136,3 +138,13 @@ def test_open_baskets_are_merged_once(spark, scratch, monkeypatch):
     closed_baskets._take_in(shop.sales_feed(spark), 0, scratch, closed_baskets.ALLOWANCE)
     gathering = [path for path, df in written if "collect_set" in df._jdf.queryExecution().toString()]
     assert gathering == [f"{scratch}/state/0/merged"]
+
+
+def test_baskets_of_several_dates_take_one_shuffle(spark, plan):
+    clean = sales.clean_lines(shop.sales_feed(spark))
+    dates = {"old": "2026-01-01", "new": "2026-02-01"}
+    found = mining.baskets_as_of(clean, {"campaign_day": weekday("order_date")}, dates)
+    assert plan(found).count("Exchange hashpartitioning") == 1
+    for name, date in dates.items():
+        alone = mining.weekday_baskets(clean.where(F.col("ingestion_date") <= date)).collect()
+        assert sorted(found.where(F.col("as_of") == name).drop("as_of").collect()) == sorted(alone) != []
