@@ -43,10 +43,18 @@ def order_day(text: str | Column = "order_date") -> Column:
     The shape check rejects layouts such as 06/01/2025 or single-digit
     months; the cast then rejects impossible days such as 2025-02-30, and as
     a ``try_cast`` it gives NULL instead of failing a job under ANSI mode.
-    A plain cast is about twice as fast as parsing with a format pattern.
+    A plain cast is about twice as fast as parsing with a format pattern, and
+    every line is checked, so the shape is told from a few characters: with the
+    dashes in place and a digit at the end, the cast takes nothing but digits.
     """
     trimmed = F.btrim(_col(text), F.lit(WHITE_SPACE))
-    return F.when(trimmed.rlike(ISO_DATE_PATTERN), trimmed.try_cast("date"))
+    shaped = (
+        (F.length(trimmed) == 10)
+        & (F.substring(trimmed, 5, 1) == "-")
+        & (F.substring(trimmed, 8, 1) == "-")
+        & F.substring(trimmed, 10, 1).between("0", "9")
+    )
+    return F.when(shaped, trimmed.try_cast("date"))
 
 
 def weekday(day: str | Column = "order_date") -> Column:

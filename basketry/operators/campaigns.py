@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import line_revenue
-from basketry.sources.storage import Stager
+from basketry.sources.storage import Stager, stored_lookup
 
 ACTION_CROSS_SELL = "CROSS_SELL"
 
@@ -229,15 +229,18 @@ def recommendation_hits(recommended: DataFrame, clean: DataFrame, orders: DataFr
 
     Whether any later order holds a product shows in the newest order of that customer that
     does, so baskets meet one row per customer and product, never all orders of a customer.
+    Only lines of products that are predicted at all are looked at. Predictions are stored
+    before they are filtered, or each would be worked out several times.
     """
     stage = Stager(clean.sparkSession, "hits")
+    recommended = stage(recommended.select("campaign_day", "order_id", "prediction"), "recommended").where(F.size("prediction") > 0)
+    products = stored_lookup(recommended.select(F.explode("prediction").alias("product_id")).distinct(), "predicted")
     known = stage(orders.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id", "first_date", "last_date"), "orders")
-    held = clean.select("order_id", "product_id").where(F.col("product_id").isNotNull()).distinct()
+    held = clean.select("order_id", "product_id").join(products, "product_id", "left_semi")
     newest = held.join(known, "order_id").groupBy("customer_id", "product_id").agg(F.max("first_date").alias("newest"))
     last_order = known.groupBy("customer_id").agg(F.max("first_date").alias("last_order"))
     followed = (
-        recommended.where(F.size("prediction") > 0)
-        .join(known, "order_id")
+        recommended.join(known, "order_id")
         .join(last_order, "customer_id")
         .where(F.col("last_order") > F.col("last_date"))
     )

@@ -46,6 +46,17 @@ def test_order_day_matches_python(spark, values):
     assert got == [python_order_day(v) for v in values]
 
 
+def test_order_day_takes_no_text_that_merely_reads_as_a_date(spark):
+    cut = ["2025-06-1T", "2025-06-1\x01", "\x012025-6-11", "+999-06-011", "2025-06-T1", "2025-6-011", "2025---011", "2025-06-1é", "2025-06-01"]
+    got = [r.d for r in spark.createDataFrame([(v,) for v in cut], "s string").select(order_day("s").alias("d")).collect()]
+    assert got == [None] * 8 + [datetime.date(2025, 6, 1)]
+
+
+def test_order_day_needs_no_pattern_search(spark, capsys):
+    spark.createDataFrame([("2025-06-01",)], "s string").select(order_day("s")).explain()
+    assert "RLIKE" not in capsys.readouterr().out
+
+
 paths = st.lists(
     st.one_of(
         st.tuples(st.sampled_from(["landing/sales/", "x/", ""]), dates, st.sampled_from(["/a.csv", "", "/b/c.csv"])).map(

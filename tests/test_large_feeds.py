@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from basketry.functions.columns import weekday
-from basketry.operators import catalog, mining, quality, sales, sequences
+from basketry.operators import campaigns, catalog, mining, quality, sales, sequences
 from basketry.plans import conversion, incremental, lake
 from basketry.sources import storage
 from basketry.streaming import closed_baskets, sales_streams
@@ -140,6 +140,14 @@ def test_open_baskets_are_merged_once(spark, scratch, monkeypatch):
     assert gathering == [f"{scratch}/state/0/merged"]
 
 
+def test_predictions_are_worked_out_once(spark, plan):
+    clean = sales.clean_lines(shop.sales_feed(spark))
+    baskets = mining.weekday_baskets(clean).withColumn("prediction", F.array_except(F.array(F.lit("A"), F.lit("F")), "items"))
+    judged = campaigns.recommendation_hits(baskets, clean, sales.order_totals(clean))
+    assert "array_except" not in plan(judged)
+    assert judged.agg(F.sum("predictions")).first()[0] > 0
+
+
 def test_baskets_of_several_dates_take_one_shuffle(spark, plan):
     clean = sales.clean_lines(shop.sales_feed(spark))
     dates = {"old": "2026-01-01", "new": "2026-02-01"}
