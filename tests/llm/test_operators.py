@@ -235,6 +235,19 @@ def test_repeated_strings_match_brute_force(spark):
         assert (row.n_removed, hashlib.sha256(bytes(row.kept)).digest()) == (len(gone), hashlib.sha256(kept).digest())
 
 
+def test_repeats_are_cut_out_without_handing_texts_to_python(spark):
+    # Made-up texts: repeats at both ends, side by side, over a whole text and between letters of two bytes.
+    one, two = prose(21, 100)[:450], prose(22, 100)[:450]
+    texts = [one + "é" * 9 + two, two + one, "ü" + one, two + "end", "short", "", None]
+    cut = suffixes.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    assert "Arrow" not in cut._jdf.queryExecution().executedPlan().toString()
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept).decode()) for r in cut.collect()}
+    assert got == {
+        0: (918, 900, 2, "é" * 9), 1: (900, 900, 1, ""), 2: (452, 450, 1, "ü"), 3: (453, 450, 1, "end"),
+        4: (5, 0, 0, "short"), 5: (0, 0, 0, ""), 6: (0, 0, 0, ""),
+    }
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_classifiers_score_odd_and_empty_tables(spark, empty):
     # Made-up insults and noise stand for what the labels mark.
