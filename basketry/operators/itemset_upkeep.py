@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketry.operators import mining
-from basketry.sources.storage import read_if_stored, write_table
+from basketry.sources.storage import read_if_stored, read_stored, workspace_for, write_table
 
 # Share of the frequent count above which itemsets are stored.
 BUFFER = 0.7
@@ -69,24 +69,55 @@ class ItemsetState:
 
     def take_in(self, batch: str, baskets: DataFrame) -> None:
         """Add a batch's baskets ``(segment, order_id, items)``; batches come in the same order after a restart."""
-        if self._read(batch, "counts", COUNTS) is None:
-            self._update(batch, baskets)
-        self.batches.append(batch)
-
-    def _update(self, batch: str, baskets: DataFrame) -> None:
+        self.take_in_several([batch], baskets.withColumn("batch", F.lit(batch)))
+
+    def take_in_several(self, batches: list[str], baskets: DataFrame) -> None:
+        """Add batches one after another; ``baskets(batch, segment, order_id, items)`` holds what each brings.
+
+        What every batch adds to which basket is found for all of them in one pass. Each batch still leaves
+        a state of its own, from which the next one goes on.
+        """
+        waiting = [batch for batch in batches if self._read(batch, "counts", COUNTS) is None]
+        self.batches += [batch for batch in batches if batch not in waiting]
+        if not waiting:
+            return
+        pieces = self._pieces(waiting, baskets)
+        if len(waiting) > 1:
+            path = workspace_for(self.spark, "basket-pieces").table("pieces")
+            write_table(pieces, path, partition_by=["turn"])
+            pieces = read_stored(self.spark, path, pieces.schema)
+        for turn, batch in enumerate(waiting, 1):
+            self._update(batch, pieces.where(F.col("turn") == turn).drop("turn"))
+            self.batches.append(batch)
+
+    def _pieces(self, batches: list[str], baskets: DataFrame) -> DataFrame:
+        """What each batch adds to every basket, and what the basket held before; ``turn`` counts the batches from 1."""
         keys = ["segment", "order_id"]
         none = F.array().cast("array<string>")
-        given = baskets.select(*keys, "items")
-        pieces = self._baskets()
-        if pieces is None:
-            found = given.select(*keys, F.col("items").alias("added"), none.alias("before"), F.lit(True).alias("is_new"))
+        turn = F.array_position(F.array(*map(F.lit, batches)), F.col("batch")).cast("int")
+        given = baskets.select(*keys, turn.alias("turn"), "items").where("turn > 0")
+        given = given.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("turn", "items"))).alias("given"))
+        older = self._baskets()
+        if older is None:
+            given = given.withColumn("held", F.lit(None).cast("array<string>"))
         else:
-            met = pieces.join(given.select(*keys), keys, "left_semi").groupBy(*keys).agg(F.flatten(F.collect_list("added")).alias("held"))
-            before = F.coalesce("held", none)
-            found = given.join(met, keys, "left").select(
-                *keys, F.array_except("items", before).alias("added"), before.alias("before"), F.col("held").isNull().alias("is_new")
-            )
-        write_table(found.where(F.col("is_new") | (F.size("added") > 0)), self._path(batch, "touched"))
+            met = older.join(given.select(*keys), keys, "left_semi").groupBy(*keys).agg(F.flatten(F.collect_list("added")).alias("held"))
+            given = given.join(met, keys, "left")
+
+        def piece(one, n):
+            earlier = F.flatten(F.slice(F.col("given.items"), F.lit(1), n))
+            held = F.coalesce("held", none)
+            before = F.when(n == 0, held).otherwise(F.array_distinct(F.concat(held, earlier)))
+            is_new = F.col("held").isNull() & (n == 0)
+            return F.struct(one["turn"].alias("turn"), one["items"].alias("items"), before.alias("before"), is_new.alias("is_new"))
+
+        found = given.select(*keys, F.inline(F.transform("given", piece)))
+        added = F.when(F.col("is_new"), F.col("items")).otherwise(F.array_except("items", "before"))
+        found = found.select("turn", *keys, added.alias("added"), "before", "is_new")
+        return found.where(F.col("is_new") | (F.size("added") > 0))
+
+    def _update(self, batch: str, pieces: DataFrame) -> None:
+        write_table(pieces, self._path(batch, "touched"))
         touched = self._read(batch, "touched", TOUCHED)
 
         last = self.batches[-1] if self.batches else None
@@ -125,16 +156,13 @@ class ItemsetState:
         parts = []
         if stored is not None:
             kept = stored if again is None else stored.join(F.broadcast(again), SEGMENT, "left_anti")
-            gained = mining.count_itemsets(now, kept, SEGMENT)
-            had = mining.count_itemsets(touched.select("segment", "order_id", F.col("before").alias("items")), kept, SEGMENT)
-            changes = kept.unionByName(gained).unionByName(had.withColumn("freq", -F.col("freq")))
-            parts.append(changes.groupBy("segment", "items").agg(F.sum("freq").alias("freq")))
+            parts.append(_summed(kept.unionByName(_gains(touched, kept))))
         if limits is not None:
             mined = mining.mine_itemsets(now, SEGMENT, basket_key="order_id", min_counts=limits)[1]
             if stored is not None:
                 fresh = mined.join(stored, ["segment", "items"], "left_anti")
                 # Nothing older is read unless a set has come up that was never counted.
-                mined = fresh if fresh.isEmpty() else mining.count_itemsets(self._whole(batch), fresh, SEGMENT)
+                mined = fresh if fresh.isEmpty() else _summed(_gains(self._baskets(batch), fresh))
             parts.append(mined)
         if again is not None:
             parts.append(mining.mine_itemsets(self._whole(batch), SEGMENT, basket_key="order_id", min_counts=again)[1])
@@ -147,5 +175,21 @@ class ItemsetState:
         return pieces.groupBy("segment", "order_id").agg(F.sort_array(F.flatten(F.collect_list("added"))).alias("items"))
 
 
+def _gains(pieces: DataFrame, itemsets: DataFrame) -> DataFrame:
+    """How the counts of the given itemsets grew with these pieces, in rows to be summed.
+
+    A basket's pieces tell all steps in which it grew, so over all pieces the sum is the
+    whole count, and baskets need not be put together for it.
+    """
+    now = pieces.select("segment", "order_id", F.sort_array(F.concat("before", "added")).alias("items"))
+    had = pieces.select("segment", "order_id", F.col("before").alias("items"))
+    lost = mining.count_itemsets(had, itemsets, SEGMENT).withColumn("freq", -F.col("freq"))
+    return mining.count_itemsets(now, itemsets, SEGMENT).unionByName(lost)
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("segment", "items").agg(F.sum("freq").alias("freq"))
+
+
 def _schema(columns: str, segment_type: str) -> StructType:
     return StructType.fromDDL(columns.format(segment=segment_type))

@@ -274,7 +274,9 @@ def count_itemsets(basket_rows: DataFrame, itemsets: DataFrame, segment: list[st
     singles = itemsets.select(*segment, F.explode("items").alias("item")).distinct()
     wanted = singles.groupBy(*segment).agg(F.collect_list("item").alias("wanted"))
     filled = basket_rows.where(F.size("items") > 0)
-    reduced = filled.join(wanted, segment).select(*segment, F.array_intersect("items", "wanted").alias("basket"))
+    # Spark cannot foresee how short the lists are, and would shuffle all baskets by segment to meet them.
+    listed = _join_small(filled, wanted, segment, "inner", singles.count())
+    reduced = listed.select(*segment, F.array_intersect("items", "wanted").alias("basket"))
     weighted = reduced.groupBy(*segment, "basket").agg(F.count(F.lit(1)).alias("w"))
     sets = itemsets.select(*segment, "items", F.element_at("items", -1).alias("item"))
     met = weighted.select(*segment, "basket", "w", F.explode("basket").alias("item")).join(sets, [*segment, "item"])

@@ -7,11 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.functions.columns import batch_date
+from basketry.functions.columns import batch_date, weekday
 from basketry.operators import mining, sales, sequences, significance
 from basketry.operators.itemset_upkeep import ItemsetState
 from basketry.plans.common import SQL_BATCH_DATE, SQL_CLEAN, feeds
-from basketry.sources.storage import workspace_for, write_table
+from basketry.sources.storage import workspace_for
 
 WEEKDAY = ["campaign_day"]
 MONTH = ["month"]
@@ -101,14 +101,12 @@ def maintain_frequent_itemsets(spark: SparkSession, tables_dir: str, min_support
     if not batches:
         return spark.createDataFrame([], "batch_date string, campaign_day int, items array<string>, freq bigint")
     arrived = F.when(F.col("ingestion_date") == "", batches[0]).otherwise(F.col("ingestion_date"))
-    lines = sales.clean_lines(feed).select("order_id", "product_id", "order_date", arrived.alias("batch"))
-    write_table(lines, work.table("lines"), partition_by=["batch"])
-    stored = spark.read.schema(lines.schema).parquet(work.table("lines"))
+    lines = sales.clean_lines(feed).select(weekday("order_date").alias("segment"), "order_id", "product_id", arrived.alias("batch"))
+    # One shuffle brings the lines of a basket together, whichever batches they came with.
+    met = lines.where("segment is not null").repartition("segment", "order_id").groupBy("segment", "order_id", "batch")
 
     state = ItemsetState(spark, work.table("state"), min_support=min_support)
-    for batch in batches:
-        baskets = mining.weekday_baskets(stored.where(F.col("batch") == batch))
-        state.take_in(batch, baskets.withColumnRenamed("campaign_day", "segment"))
+    state.take_in_several(batches, met.agg(F.sort_array(F.collect_set("product_id")).alias("items")))
     after = [
         state.itemsets(batch).select(F.lit(batch).alias("batch_date"), F.col("segment").alias("campaign_day"), "items", "freq")
         for batch in batches

@@ -51,6 +51,22 @@ def test_upkeep_equals_full_mining_after_each_batch(spark, scratch):
         assert got == frequent(held, 0.1), n
 
 
+def test_several_batches_at_once_gather_baskets_in_one_pass(spark, scratch, monkeypatch):
+    batches, schema = random_batches(random.Random(5)), "batch string, segment int, order_id string, items array<string>"
+    rows = [(f"day {n}", *key, sorted(items)) for n, batch in enumerate(batches) for key, items in batch.items()]
+    given, names = spark.createDataFrame(rows, schema), [f"day {n}" for n in range(len(batches))]
+    ItemsetState(spark, scratch, min_support=0.1).take_in_several(names[:1], given)
+    passes, gather = [], ItemsetState._pieces
+    monkeypatch.setattr(ItemsetState, "_pieces", lambda *args: passes.append(args[1]) or gather(*args))
+    state, held = ItemsetState(spark, scratch, min_support=0.1), defaultdict(set)
+    state.take_in_several(names, given)
+    assert passes == [names[1:]]
+    for name, batch in zip(names, batches):
+        for key, items in batch.items():
+            held[key] |= items
+        assert {(r.segment, tuple(r["items"])): r.freq for r in state.itemsets(name).collect()} == frequent(held, 0.1), name
+
+
 @pytest.mark.parametrize("step", ["touched", "itemsets", "counts"])
 def test_upkeep_survives_a_stop(spark, scratch, monkeypatch, step):
     batches = [
