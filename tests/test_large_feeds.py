@@ -38,6 +38,13 @@ def test_orphan_lines_are_found_where_they_are(spark, plan):
     assert "BroadcastHashJoin" in found and "SortMergeJoin" not in found
 
 
+def test_only_distinct_products_of_lines_meet_a_large_catalog(spark, plan, monkeypatch):
+    monkeypatch.setattr(quality, "stored_lookup", lambda table, label: table)
+    found = quality.unknown_products(shop.sales_feed(spark), shop.product_feed(spark))
+    # The ids are read back as stored: no line is shuffled or sorted for the join.
+    assert "FileScan parquet [product_id" in plan(found)
+
+
 @pytest.mark.parametrize("most", [storage.LOOKUP_ROWS, 1])
 def test_enriched_lines_are_never_sorted(spark, plan, monkeypatch, most):
     monkeypatch.setattr(storage, "LOOKUP_ROWS", most)
